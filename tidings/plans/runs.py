@@ -313,6 +313,24 @@ def wire_quarters(spark: SparkSession, folder: str) -> DataFrame:
     return stats.quarter_stats(clean_articles(raw)).select(*CURATED_COLUMNS)
 
 
+# Learned sentiment
+
+
+def learned_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the tone scorer on the labels and score every cleaned article."""
+    from tidings.operators.tone_model import train_and_score
+    trained = train_and_score(_cleaned(spark, folder), table(spark, folder, "headline_labels"))
+    print(f"held-out tone accuracy: {trained.held_out_accuracy} over {trained.held_out_urls} urls")
+    return trained.rows.select("url", "clean_headline", "sentiment_score", "held_out")
+
+
+def learned_quarters(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly statistics per language and outlet with the learned tone scores."""
+    from tidings.operators.tone_model import train_and_score
+    trained = train_and_score(_cleaned(spark, folder), table(spark, folder, "headline_labels"))
+    return stats.quarter_stats(trained.rows).select(*CURATED_COLUMNS)
+
+
 # Serving and exports
 
 
