@@ -80,13 +80,15 @@ def with_clean_headline(df: DataFrame, headline: str | None = None,
     """Add ``clean_headline``: the chosen headline normalised.
 
     By default the English title is preferred and the original title used only when the
-    English one is null (an absent ``en_title`` column counts as null). A CSV-layout
-    table passes its own headline column as ``headline``.
+    English one is null (an absent English title column counts as null). The English
+    title is ``en_title``, or ``en-title`` as feeds spell it. A CSV-layout table passes
+    its own headline column as ``headline``.
     """
+    english = next((c for c in ("en_title", "en-title") if c in df.columns), None)
     if headline is not None:
         chosen = F.col(headline)
-    elif "en_title" in df.columns:
-        chosen = choose_headline(F.col("en_title"), F.col(fallback))
+    elif english is not None:
+        chosen = choose_headline(F.col(f"`{english}`"), F.col(fallback))
     else:
         chosen = F.col(fallback)
     return df.withColumn("clean_headline", normalize_headline(chosen))

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from tidings.functions.text import code_point_length
 from tidings.operators.prepare import with_quarter
 
-# Relative standard deviation of the HyperLogLog++ sketches. 0.005 keeps 2% error at
-# four standard deviations; each group's sketch is a fixed 64 KiB however large it is.
+# Relative standard deviation of the HyperLogLog++ sketches. 0.005 keeps a 2% error bound
+# at four standard deviations (a fixed 64 KiB sketch per group, however large the group);
+# 0.01 keeps a 5% bound at five (16 KiB).
 DISTINCT_RSD = 0.005
+SOURCES_RSD = 0.01
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
@@ -59,7 +61,7 @@ def quarter_stats(df: DataFrame, dims: Sequence[str] = ("language", "source_name
     return period_stats(with_quarter(df), ("year", "quarter"), dims, score)
 
 
-def approx_distinct_sources(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_sources(df: DataFrame, rsd: float = SOURCES_RSD) -> DataFrame:
     """Per (year, quarter, language): exact rows and an estimate of distinct non-null outlets."""
     return (with_quarter(df).groupBy("year", "quarter", "language").agg(
         F.count(F.lit(1)).alias("row_count"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.periods import Month, Quarter, month_key, month_range, optional_month, quarter_of
 from tidings.functions.sentiment import Scorer
-from tidings.operators.prepare import clean_articles
+from tidings.operators.prepare import clean_articles, rename_feed_columns
 from tidings.operators.stats import period_stats
 from tidings.plans.ingest import IngestReport, ingest_month
 from tidings.session import use_utc
@@ -46,8 +46,12 @@ def _stored_months(spark: SparkSession, root: str, months: Iterable[Month]) -> l
 
 
 def curated_rows(cleaned: DataFrame, dims: Sequence[str] = CURATED_DIMS) -> DataFrame:
-    """Quarterly statistics from cleaned rows, the quarter taken from the month partition."""
-    with_q = cleaned.withColumn("quarter", quarter_of(F.col("month")))
+    """Quarterly statistics from cleaned rows, the quarter taken from the month partition.
+
+    Feed spellings (``source-name``) are renamed first, so JSON and Parquet landings roll
+    up alike.
+    """
+    with_q = rename_feed_columns(cleaned).withColumn("quarter", quarter_of(F.col("month")))
     return period_stats(with_q, ("year", "quarter"), dims)
 
 

@@ -37,10 +37,14 @@ def read_json_lines(spark: SparkSession, paths, schema: T.StructType | str | Non
 def read_csv_text(spark: SparkSession, paths) -> DataFrame:
     """Read CSV landing files with a header; every column stays text.
 
-    Quoted fields may hold commas, quotes and line breaks.
+    Quoted fields may hold commas, quotes and line breaks. An unquoted empty field is
+    null and a quoted empty field (``""``) is the empty string: the reader's null marker
+    is a control character that text fields do not hold, so only unquoted empties map
+    to it.
     """
     return (spark.read.option("header", True).option("multiLine", True)
-            .option("escape", '"').option("inferSchema", False).csv(paths))
+            .option("escape", '"').option("inferSchema", False)
+            .option("nullValue", "\u0001").option("emptyValue", "").csv(paths))
 
 
 # Schema of landing records inside JSON Lines text, under the feed's keys.
@@ -85,6 +89,7 @@ def parse_json_lines(lines: DataFrame, text: str = "line",
     reason = (F.when(trimmed == F.lit(""), F.lit("empty"))
               .when(trimmed.startswith("["), F.lit("array"))
               .when(~trimmed.startswith("{"), F.lit("not_object"))
+              .when(~trimmed.endswith("}"), F.lit("trailing_text"))
               .when(F.col("_rec").isNull() | F.col(f"_rec.{CORRUPT_COLUMN}").isNotNull(),
                     F.lit("malformed")))
     staged = lines.withColumn("_rec", parsed).withColumn("reason", reason)
