@@ -200,6 +200,21 @@ def wire_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return zones.read_zone(spark, z.raw).select(*WIRE_COLUMNS, "published_ts", "year", "month")
 
 
+def json_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest JSON Lines landing text; return the quarantined lines with their reasons.
+
+    Lines holding one JSON object are parsed (nested ``source`` filling the outlet),
+    appended to a raw zone by publication month, and reported per month; every other
+    line is kept in the quarantine with why it was refused.
+    """
+    z = Zones(spark, "json-lines")
+    records, quarantine = parse_json_lines(table(spark, folder, "landing_lines"))
+    report = ingest_json(spark, records, z.raw)
+    print(f"json lines: time column {report.time_column}, {report.rows_in} records, "
+          f"{report.rejected} unreadable times, {report.written} written")
+    return quarantine.select("line_id", "file_name", "line_no", "reason")
+
+
 def ingest_month_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Readable articles per publication month, in calendar order."""
     return stats.monthly_counts(parse_articles(_articles(spark, folder)))
