@@ -30,8 +30,9 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local test run), a fresh folder is made under the
-    system temporary directory and registered as the session's checkpoint folder.
+    When a local-mode session has none (a test run), a fresh folder is made under the
+    system temporary directory and registered as the session's checkpoint folder. A
+    cluster session without one is an error: work folders must be shared by executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
