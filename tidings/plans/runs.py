@@ -158,10 +158,15 @@ def time_columns(spark: SparkSession, folder: str) -> DataFrame:
 # Ingest
 
 
+def _print_report(name, report) -> None:
+    print(f"{name}: time column {report.time_column}, {report.rows_in} records, "
+          f"{report.rejected} rejected, rows per month {report.month_counts}")
+
+
 def json_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append all articles to a fresh raw zone and read the zone back."""
     z = Zones(spark, "ingest-append")
-    ingest_json(spark, _articles(spark, folder), z.raw)
+    _print_report("append", ingest_json(spark, _articles(spark, folder), z.raw))
     return zones.read_zone(spark, z.raw).select(*RAW_COLUMNS)
 
 
@@ -171,7 +176,7 @@ def json_overwrite(spark: SparkSession, folder: str, start="2018-01", end="2019-
     articles = _articles(spark, folder)
     ingest_json(spark, articles, z.raw)
     for _ in range(2):
-        ingest_json(spark, articles, z.raw, start=start, end=end, overwrite=True)
+        _print_report("overwrite", ingest_json(spark, articles, z.raw, start=start, end=end, overwrite=True))
     return zones.read_zone(spark, z.raw).select(*RAW_COLUMNS)
 
 
@@ -179,6 +184,7 @@ def json_sample(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
     """Trial ingest of any ``n`` landing records."""
     z = Zones(spark, "ingest-sample")
     report = ingest_json(spark, _articles(spark, folder), z.raw, sample=n)
+    _print_report("sample", report)
     out = zones.read_zone(spark, z.raw).select(*RAW_COLUMNS)
     if report.written == 0:
         return out.limit(0)
@@ -189,14 +195,15 @@ def csv_month(spark: SparkSession, folder: str, month="2021-03") -> DataFrame:
     """Ingest one month of CSV-layout rows and read that raw month back."""
     z = Zones(spark, "ingest-csv")
     m = Month.parse(month)
-    ingest_csv_month(spark, table(spark, folder, "news_csv"), z.raw, m)
+    written = ingest_csv_month(spark, table(spark, folder, "news_csv"), z.raw, m)
+    print(f"csv month {m}: {written} rows written")
     return zones.read_month(spark, z.raw, m).select(*CSV_COLUMNS, "published_ts")
 
 
 def wire_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append the numeric-time feed to a raw zone by publication month and read it back."""
     z = Zones(spark, "ingest-wire")
-    ingest_json(spark, table(spark, folder, "wire_items"), z.raw)
+    _print_report("wire", ingest_json(spark, table(spark, folder, "wire_items"), z.raw))
     return zones.read_zone(spark, z.raw).select(*WIRE_COLUMNS, "published_ts", "year", "month")
 
 
