@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidings.llm.decontaminate import find_contamination
 from tidings.llm.near_duplicates import near_duplicate_groups
 from tidings.llm.passages import remove_repeated_passages
+from tidings.llm.secrets import BASE_RULES, secret_spans
 from tidings.llm.vector_links import linked_vectors
 
 
@@ -42,3 +43,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     kept = remove_repeated_passages(table(spark, folder, "documents"))
     n_removed = F.expr("aggregate(removed, 0L, (n, s) -> n + s.end - s.start)")
     return kept.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts by kind, all spans, and a digest of those of the three base kinds."""
+    found = secret_spans(table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["order"] < len(BASE_RULES))
+    counts = [F.size(F.filter("spans", lambda s, k=r.kind: s["kind"] == k)).cast("long").alias(f"n_{r.kind}") for r in BASE_RULES]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
