@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.decontaminate import find_contamination
+from tidings.llm.languages import fit_languages, language_of
 from tidings.llm.near_duplicates import near_duplicate_groups
+from tidings.llm.packing import pack, token_pieces
 from tidings.llm.passages import remove_repeated_passages
+from tidings.llm.quality import fit_quality, score_quality
+from tidings.llm.samples import in_training_part
 from tidings.llm.secrets import BASE_RULES, secret_spans
 from tidings.llm.vector_links import linked_vectors
 
@@ -52,3 +58,24 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["order"] < len(BASE_RULES))
     counts = [F.size(F.filter("spans", lambda s, k=r.kind: s["kind"] == k)).cast("long").alias(f"n_{r.kind}") for r in BASE_RULES]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; rows held out from learning are marked."""
+    documents = table(spark, folder, "documents")
+    found = documents.select("doc_id", language_of(documents, fit_languages(documents)).alias("found"))
+    return found.select("doc_id", (~in_training_part("doc_id")).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of each document, and whether it passes at 0.3; rows held out from learning are marked."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_quality(documents, fit_quality(documents, table(spark, folder, "labels")))
+    return scored.select("doc_id", (~in_training_part("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, packed into sequences of 4096."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(token_pieces(table(spark, folder, "documents"), tokenizer))
