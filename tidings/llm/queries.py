@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.decontaminate import find_contamination
@@ -22,6 +22,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_contaminated() -> Column:
+    """Whether the hit words are 5% of a document's words or more."""
+    n_hit = F.expr("aggregate(hit_spans, 0L, (n, s) -> n + s.end - s.start)")
+    return (n_hit > 0) & (20 * n_hit >= F.col("n_words"))
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents held against the benchmark: words, hit words, items found, and whether 5% of the words are hit."""
     found = find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
@@ -29,7 +35,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
+        is_contaminated().alias("contaminated"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
