@@ -50,6 +50,19 @@ def test_groups_match_brute_force(spark):
     assert [r.component_id for r in rows if r.doc_id is None] == [None]
 
 
+def test_large_group_of_loosely_similar_copies(spark):
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(120)]
+    docs = []
+    for i in range(250):
+        body = list(base)
+        for k in rng.sample(range(120), 2):
+            body[k] = f"edit{i}"
+        docs.append((i, " ".join(body)))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(df).collect()} == _expected(docs)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

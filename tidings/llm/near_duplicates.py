@@ -8,10 +8,11 @@ high probability are looked at, so the work is about one hash a run and a fixed
 darts a document; coordinates that stay empty are filled under a doubled limit. Two documents
 agree on a coordinate with the probability of their (weighted) Jaccard similarity.
 
-Documents with equal sets are joined first. Then all documents that share a band of
-coordinates are compared with the band's first one, and what is still apart within a band
-is compared pairwise, each time by the exact Jaccard similarity of the whole sets. So a
-group of thousands of copies costs one comparison for each copy and band.
+Documents with equal sets are joined first. Then documents that share a band of coordinates
+are compared with the band's first one and, while that finds links, with others drawn from
+the band; what is still apart within a band is compared pairwise. Every comparison is the
+exact Jaccard similarity of the whole sets. So a group of thousands of near copies costs a few
+comparisons for each copy and band.
 
 Defined cases: null and wordless texts, and rows without an id, link with nothing; rows with
 the same id are one document; further columns are ignored.
@@ -30,6 +31,7 @@ from tidings.llm.words import Words, mix, word_blocks
 
 _EMPTY = np.uint64(2**64 - 1)
 _SHINGLE_BITS = np.uint64(44)
+_SHARE = 8
 
 
 def shingles(words: Words, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,6 +137,47 @@ def _similar(pairs: DataFrame, texts: DataFrame, gram: int, similarity: float) -
             .where(shared >= similarity * (F.size("ga") + F.size("gb") - shared) - 1e-9).select("a", "b"))
 
 
+def _to_centers(apart: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each document with one other of its band: the first at turn 0, then the first of a small random share."""
+    share = F.lit(0) if turn == 0 else F.pmod(F.xxhash64("doc", F.lit(turn)), F.ceil(F.col("size") / _SHARE))
+    dealt = apart.withColumn("share", share)
+    centers = dealt.groupBy("band", "share").agg(F.min(F.struct("doc", "part")).alias("center"))
+    return (dealt.join(centers, ["band", "share"]).where("part != center.part")
+            .select(F.col("center.doc").alias("a"), F.col("doc").alias("b")).distinct())
+
+
+def _banded_groups(banded: DataFrame, texts: DataFrame, gram: int, similarity: float) -> DataFrame:
+    """(node, component) of the documents that links of enough similarity within bands join.
+
+    ``banded`` has (band, doc, n, size). Comparing with single others first joins nearly all
+    of a large group at a cost in proportion to its size. Pairs that are still apart are then
+    compared one by one, so no link is passed over.
+    """
+    links = stored(_similar(_to_centers(banded.withColumn("part", F.col("doc")), 0), texts, gram, similarity), "similar")
+    turn, found, before = 1, links.count(), -1
+    while True:
+        grouped = components(links, "a", "b")
+        named = banded.join(grouped, F.col("doc") == F.col("node"), "left").withColumn("part", F.coalesce("component", "doc"))
+        open_bands = named.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y")
+        apart = stored(named.join(open_bands, "band", "left_semi").select("band", "doc", "n", "size", "part"), "apart")
+        sizes = apart.groupBy("band", "part").count().groupBy("band").agg(
+            F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("within"))
+        rows, pairs = sizes.agg(F.sum("all"), F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()
+        if not rows:
+            return grouped
+        if pairs <= _SHARE * rows or found == before:
+            break
+        more = _similar(_to_centers(apart, turn), texts, gram, similarity)
+        links = stored(links.unionByName(more), "similar")
+        turn, before, found = turn + 1, found, links.count()
+    right = apart.select("band", F.col("doc").alias("b"), F.col("n").alias("nb"), F.col("part").alias("pb"))
+    rest = (apart.join(right, "band")
+            .where((F.col("doc") < F.col("b")) & (F.col("part") != F.col("pb"))
+                   & (F.least("n", "nb") >= similarity * F.greatest("n", "nb") - 1e-9))
+            .select(F.col("doc").alias("a"), "b").distinct())
+    return components(links.unionByName(_similar(rest, texts, gram, similarity)), "a", "b")
+
+
 def near_duplicate_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", gram: int = 5,
                           similarity: float = 0.8, bands: int = 16, band_rows: int = 4,
                           weighted: bool = False) -> DataFrame:
@@ -152,21 +195,8 @@ def near_duplicate_groups(documents: DataFrame, *, doc_id: str = "doc_id", text:
     members = stored(worded.join(copies, ["n", "d1", "d2"]).select("doc", "first", "n", F.when(
         F.col("doc") == F.col("first"), F.col("bands")).alias("bands")), "copies")
     keys = members.where("bands is not null").select("doc", "n", F.explode("bands").alias("band")).distinct()
-    shared = keys.groupBy("band").agg(F.min("doc").alias("center"), F.count("*").alias("size")).where("size > 1")
-    banded = stored(keys.join(shared, "band"), "bands")
-    to_center = banded.where("doc > center").select(F.col("center").alias("a"), F.col("doc").alias("b")).distinct()
-    links = stored(_similar(to_center, texts, gram, similarity), "similar")
-    grouped = components(links, "a", "b")
-    apart = banded.join(grouped, banded["doc"] == grouped["node"], "left").select(
-        "band", "doc", "n", "center", F.coalesce("component", "doc").alias("part"))
-    open_bands = apart.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("band")
-    apart = stored(apart.join(open_bands, "band", "left_semi"), "apart")
-    left, right = apart.toDF("band", "a", "na", "center", "pa"), apart.toDF("band", "b", "nb", "center_b", "pb")
-    rest = (left.join(right.drop("center_b"), "band")
-            .where((F.col("a") < F.col("b")) & (F.col("pa") != F.col("pb")) & (F.col("a") != F.col("center"))
-                   & (F.least("na", "nb") >= similarity * F.greatest("na", "nb") - 1e-9)).select("a", "b").distinct())
-    more = _similar(rest, texts, gram, similarity)
-    grouped = components(links.unionByName(more), "a", "b")
+    shared = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    grouped = _banded_groups(stored(keys.join(shared, "band"), "bands"), texts, gram, similarity)
     named = members.join(grouped, members["first"] == grouped["node"], "left").select(
         F.col("doc"), F.coalesce("component", "first").alias("component_id")).distinct()
     return (documents.select(F.col(doc_id).alias("doc")).join(named, "doc", "left")
