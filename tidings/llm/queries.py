@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidings.llm.decontaminate import find_contamination
 from tidings.llm.languages import fit_languages, language_of
+from tidings.llm.main_text import main_text
 from tidings.llm.near_duplicates import near_duplicate_groups
 from tidings.llm.packing import pack, token_pieces
 from tidings.llm.passages import remove_repeated_passages
@@ -85,3 +86,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, packed into sequences of 4096."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack(token_pieces(table(spark, folder, "documents"), tokenizer))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page and its length."""
+    pages = table(spark, folder, "pages")
+    return pages.select("page_id", "url", main_text(pages).alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
