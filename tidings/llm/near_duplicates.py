@@ -9,10 +9,9 @@ darts a document; coordinates that stay empty are filled under a doubled limit.
 agree on a coordinate with the probability of their (weighted) Jaccard similarity.
 
 Documents with equal sets are joined first. Then documents that share a band of coordinates
-are compared with the band's first one and, while that finds links, with others drawn from
-the band; what is still apart within a band is compared pairwise. Every comparison is the
-exact Jaccard similarity of the whole sets. So a group of thousands of near copies costs a few
-comparisons for each copy and band.
+are compared with the band's most typical one, and pairs that this neither joins nor rules out
+with each other. Every comparison is the exact Jaccard similarity of the whole sets. So a group
+of thousands of near copies costs a comparison or two for each copy and band.
 
 Defined cases: null and wordless texts, and rows without an id, link with nothing; rows with
 the same id are one document; further columns are ignored.
@@ -23,6 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidings.llm.links import components
@@ -31,7 +31,6 @@ from tidings.llm.words import Words, mix, word_blocks
 
 _EMPTY = np.uint64(2**64 - 1)
 _SHINGLE_BITS = np.uint64(44)
-_SHARE = 8
 
 
 def shingles(words: Words, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,66 +124,58 @@ def _sets(gram: int):
     return collect
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, gram: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose sets have at least this Jaccard similarity."""
+def _compared(pairs: DataFrame, texts: DataFrame, gram: int) -> DataFrame:
+    """The pairs (a, b) with the Jaccard distance of their whole sets."""
     pairs = stored(pairs, "candidates")
     wanted = stored(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct(), "compared")
     kind = texts.schema["doc"].dataType.simpleString()
     sets = stored(texts.join(wanted, "doc", "left_semi").mapInArrow(_sets(gram), f"doc {kind}, grams array<int>")
                   .dropDuplicates(["doc"]), "shingles")
     shared = F.size(F.array_intersect("ga", "gb"))
-    return (pairs.join(sets.toDF("a", "ga"), "a").join(sets.toDF("b", "gb"), "b")
-            .where(shared >= similarity * (F.size("ga") + F.size("gb") - shared) - 1e-9).select("a", "b"))
+    return stored(pairs.join(sets.toDF("a", "ga"), "a").join(sets.toDF("b", "gb"), "b").select(
+        "a", "b", (1 - shared / (F.size("ga") + F.size("gb") - shared)).alias("distance")), "distances")
 
 
-def _to_centers(apart: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each document with one other of its band: the first at turn 0, then the first of a small random share."""
-    share = F.lit(0) if turn == 0 else F.pmod(F.xxhash64("doc", F.lit(turn)), F.ceil(F.col("size") / _SHARE))
-    dealt = apart.withColumn("share", share)
-    centers = dealt.groupBy("band", "share").agg(F.min(F.struct("doc", "part")).alias("center"))
-    return (dealt.join(centers, ["band", "share"]).where("part != center.part")
-            .select(F.col("center.doc").alias("a"), F.col("doc").alias("b")).distinct())
-
-
-def _banded_groups(banded: DataFrame, texts: DataFrame, gram: int, similarity: float) -> DataFrame:
+def _banded_groups(banded: DataFrame, signatures: DataFrame, texts: DataFrame, gram: int, similarity: float,
+                   least_shared: int) -> DataFrame:
     """(node, component) of the documents that links of enough similarity within bands join.
 
-    ``banded`` has (band, doc, n, size). Comparing with single others first joins nearly all
-    of a large group at a cost in proportion to its size. Pairs that are still apart are then
-    compared one by one, so no link is passed over.
+    ``banded`` has (band, doc, n, fullness), ``signatures`` (doc, bands). All documents of a band are compared with
+    its centre first, which joins nearly all of a large group of copies. An original shares more
+    bands with its copies than they do among each other, so the centre is the document whose
+    bands are the fullest. Pairs that are still apart are then compared too, unless the sizes
+    of their sets, the number of bands they share or, by the triangle inequality, their
+    distances from the centre rule them out.
     """
-    links = stored(_similar(_to_centers(banded.withColumn("part", F.col("doc")), 0), texts, gram, similarity), "similar")
-    turn, found, before = 1, links.count(), -1
-    while True:
-        grouped = components(links, "a", "b")
-        named = banded.join(grouped, F.col("doc") == F.col("node"), "left").withColumn("part", F.coalesce("component", "doc"))
-        open_bands = named.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y")
-        apart = stored(named.join(open_bands, "band", "left_semi").select("band", "doc", "n", "size", "part"), "apart")
-        sizes = apart.groupBy("band", "part").count().groupBy("band").agg(
-            F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("within"))
-        rows, pairs = sizes.agg(F.sum("all"), F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()
-        if not rows:
-            return grouped
-        if pairs <= _SHARE * rows or found == before:
-            break
-        more = _similar(_to_centers(apart, turn), texts, gram, similarity)
-        links = stored(links.unionByName(more), "similar")
-        turn, before, found = turn + 1, found, links.count()
-    right = apart.select("band", F.col("doc").alias("b"), F.col("n").alias("nb"), F.col("part").alias("pb"))
-    rest = (apart.join(right, "band")
-            .where((F.col("doc") < F.col("b")) & (F.col("part") != F.col("pb"))
-                   & (F.least("n", "nb") >= similarity * F.greatest("n", "nb") - 1e-9))
-            .select(F.col("doc").alias("a"), "b").distinct())
-    return components(links.unionByName(_similar(rest, texts, gram, similarity)), "a", "b")
+    reach = 1 - similarity + 1e-9
+    centers = banded.groupBy("band").agg(F.min(F.struct(-F.col("fullness"), "doc"))["doc"].alias("center"))
+    placed = stored(banded.join(centers, "band").select(
+        "band", "doc", "n", F.least("doc", "center").alias("a"), F.greatest("doc", "center").alias("b")), "placed")
+    measured = _compared(placed.where("a != b").select("a", "b").distinct(), texts, gram)
+    links = measured.where(F.col("distance") <= reach).select("a", "b")
+    grouped = components(links, "a", "b")
+    named = (placed.join(measured, ["a", "b"], "left").join(grouped, F.col("doc") == F.col("node"), "left")
+             .select("band", "doc", "n", F.coalesce("distance", F.lit(0.0)).alias("far"),
+                     F.coalesce("component", "doc").alias("part")))
+    open_bands = named.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y")
+    apart = stored(named.where("far > 0").join(open_bands, "band", "left_semi").join(signatures, "doc"), "apart")
+    right = apart.select([F.col(c).alias(f"{c}_b") for c in apart.columns])
+    rest = apart.join(right, (F.col("band") == F.col("band_b")) & (F.col("doc") < F.col("doc_b")) & (F.col("part") != F.col("part_b"))
+                      & (F.abs(F.col("far") - F.col("far_b")) <= reach)
+                      & (F.least("n", "n_b") >= similarity * F.greatest("n", "n_b") - 1e-9)
+                      & (F.size(F.array_intersect("bands", "bands_b")) >= least_shared)
+                      & (F.element_at(F.array_intersect("bands", "bands_b"), 1) == F.col("band")))
+    more = _compared(rest.select(F.col("doc").alias("a"), F.col("doc_b").alias("b")).distinct(), texts, gram)
+    return components(links.unionByName(more.where(F.col("distance") <= reach).select("a", "b")), "a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", gram: int = 5,
-                          similarity: float = 0.8, bands: int = 16, band_rows: int = 4,
+                          similarity: float = 0.8, bands: int = 40, band_rows: int = 6, least_shared: int = 3,
                           weighted: bool = False) -> DataFrame:
     """Return (doc_id, component_id) per document: the smallest id reachable over links of enough similarity.
 
-    With the defaults, two documents of similarity 0.8 share a band with a probability of
-    0.9998. ``weighted`` counts repeated runs as often as they occur when signatures are made.
+    With the defaults, two documents of similarity 0.8 share the three bands that a comparison
+    asks for with a probability of 0.999, and documents of similarity 0.5 in one case of forty. ``weighted`` counts repeated runs as often as they occur when signatures are made.
     """
     texts = documents.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).where("doc is not null")
     kind = texts.schema["doc"].dataType.simpleString()
@@ -194,9 +185,11 @@ def near_duplicate_groups(documents: DataFrame, *, doc_id: str = "doc_id", text:
     copies = worded.groupBy("n", "d1", "d2").agg(F.min("doc").alias("first"))
     members = stored(worded.join(copies, ["n", "d1", "d2"]).select("doc", "first", "n", F.when(
         F.col("doc") == F.col("first"), F.col("bands")).alias("bands")), "copies")
-    keys = members.where("bands is not null").select("doc", "n", F.explode("bands").alias("band")).distinct()
+    signatures = members.where("bands is not null").distinct()
+    keys = signatures.select("doc", "n", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    grouped = _banded_groups(stored(keys.join(shared, "band"), "bands"), texts, gram, similarity)
+    banded = keys.join(shared, "band").withColumn("fullness", F.sum("size").over(W.partitionBy("doc")))
+    grouped = _banded_groups(stored(banded, "bands"), signatures.select("doc", "bands"), texts, gram, similarity, least_shared)
     named = members.join(grouped, members["first"] == grouped["node"], "left").select(
         F.col("doc"), F.coalesce("component", "first").alias("component_id")).distinct()
     return (documents.select(F.col(doc_id).alias("doc")).join(named, "doc", "left")
