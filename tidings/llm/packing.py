@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,15 @@ from pyspark.sql import functions as F
 from tidings.llm.tables import stored
 from tidings.llm.words import NOT_SPACE, SAME, word_blocks
 
-_MOST_KNOWN = 1_000_000
+_MOST_KNOWN = 400_000
+_CHUNKS_AT_A_TIME = 2000
 
 
 class ChunkCoder:
     """Token ids of texts, put together from those of the chunks between white space.
 
     For tokenizers that split at white space and drop it. Each different chunk is tokenised
-    once and remembered; when a million are known, remembering starts afresh.
+    once and remembered, up to a bound at which remembering starts afresh.
     """
 
     def __init__(self, path: str):
@@ -48,7 +50,8 @@ class ChunkCoder:
         self.ids, self.end = np.zeros(4096, np.uint32), 0
 
     def _learn(self, hashes: list[int], chunks: list[str]) -> None:
-        coded = [x.ids for x in self.tokenizer.encode_batch(chunks, add_special_tokens=False)]
+        coded = [x.ids for start in range(0, len(chunks), _CHUNKS_AT_A_TIME) for x in
+                 self.tokenizer.encode_batch(chunks[start: start + _CHUNKS_AT_A_TIME], add_special_tokens=False)]
         sizes = np.array([len(x) for x in coded], np.int64)
         ids = np.fromiter((i for x in coded for i in x), np.uint32, sizes.sum())
         first, count = len(self.places), len(hashes)
@@ -81,6 +84,12 @@ class ChunkCoder:
                 yield ids[start:end]
 
 
+@lru_cache(maxsize=1)
+def _coder(path: str) -> ChunkCoder:
+    """The coder of this Python worker, kept from task to task."""
+    return ChunkCoder(path)
+
+
 def _room(values: np.ndarray, size: int) -> np.ndarray:
     return values if size <= len(values) else np.concatenate([values, np.zeros(max(size, len(values)), values.dtype)])
 
@@ -95,7 +104,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, *, doc_id: str = "doc_id"
     kind = texts.schema["doc"].dataType.simpleString()
 
     def cut(batches):
-        coder = ChunkCoder(tokenizer)
+        coder = _coder(tokenizer)
         for batch in batches:
             rows, piece, start, length, crc, tokens = [], [], [], [], [], []
             for row, ids in enumerate(coder.encode(batch.column(1))):
