@@ -109,3 +109,18 @@ def test_month_arguments():
     assert Quarter(2020, 3).directory == "year=2020/quarter=3"
     with pytest.raises(ValueError):
         Quarter(2020, 5)
+
+
+def test_odd_times_are_null_and_never_fail(spark):
+    from tidings.functions import timestamps as ts
+    texts = ["2020-8-9", "2020-08-09 10:11:12 Europe/Paris", "2021-03-01t00:00:00z", "+12021-03-01T00:00:00Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {tuple(r) for r in df.select(ts.parse_published(F.col("t")), ts.parse_iso_z(F.col("t"))).collect()} == {(None, None)}
+    numbers = spark.createDataFrame([(1e30, -2**63), (float("inf"), 2**63 - 1)], "d double, n long")
+    assert {tuple(r) for r in numbers.select(ts.parse_epoch_seconds(F.col("d")), ts.parse_epoch_seconds(F.col("n"))).collect()} == {(None, None)}
+
+
+def test_both_feed_spellings_are_read(spark):
+    from tidings.operators.prepare import rename_feed_columns
+    df = spark.createDataFrame([("a", None), (None, "b")], "`source-name` string, source_name string")
+    assert sorted(r.source_name for r in rename_feed_columns(df).collect()) == ["a", "b"]

@@ -120,6 +120,14 @@ def test_tone_scores_are_bounded_and_consistent(spark, data_dir):
     assert trained.held_out_urls > 0 and 0.0 <= trained.held_out_accuracy <= 1.0
 
 
+def test_learned_tone_matches_held_out_labels(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    cleaned = clean_articles(parse_articles(runs.table(spark, folder, "news_items"))).select("url", "clean_headline")
+    labels = runs.table(spark, folder, "headline_labels")
+    scores = [train_and_score(cleaned, labels, seed=seed).held_out_accuracy for seed in (1, 2, 3)]
+    assert sum(scores) / len(scores) >= 0.6
+
+
 def test_serving_quarter_replace_leaves_others(spark, small):
     table = runs.serving_quarter_replaced(spark, small)
     stamps = {(r.year, r.quarter): r.created_at for r in table.select("year", "quarter", "created_at").distinct().collect()}

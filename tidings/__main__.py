@@ -9,7 +9,8 @@ import argparse
 import json
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -57,6 +58,12 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def print_rows(df: DataFrame) -> None:
+    """Print every row as one line of JSON, fetching a partition at a time."""
+    for line in df.select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(line[0])
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"tidings-{args.job}").getOrCreate()
@@ -91,9 +98,9 @@ def main(argv: list[str] | None = None) -> int:
                                   args.start, args.end).run()
         summary.update(completed=[str(m) for m in progress.completed], steps=progress.steps_run)
     elif args.job == "lookup":
-        zones.lookup_quarter(spark, args.curated, args.year, args.quarter).show(1000, truncate=False)
+        print_rows(zones.lookup_quarter(spark, args.curated, args.year, args.quarter))
     elif args.job == "list":
-        zones.list_quarters(spark, args.curated).orderBy("year", "quarter").show(1000, truncate=False)
+        print_rows(zones.list_quarters(spark, args.curated).orderBy("year", "quarter"))
     print(json.dumps(summary, default=str))
     return 0
 

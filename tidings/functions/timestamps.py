@@ -42,9 +42,13 @@ PUBLISHED_PATTERNS = (
 # The one form CSV landing files must use.
 ISO_Z_PATTERN = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
-# Text that may fall back to the ISO 8601 reader: a four-digit year, then nothing or a
-# non-digit. This keeps out bare times (which would take today's date) and epoch digits.
-_YEAR_FIRST = r"^[0-9]{4}(?![0-9])"
+# Text that may fall back to the ISO 8601 reader: a date with two-digit parts, or its start,
+# and after a whole date a time with an optional fraction and zone.
+_ISO_8601 = (r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
+             r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?)?)?\z")
+# What the fixed patterns may see: they alone would take signed years and small letters.
+_PLAIN_TIME = r"^[0-9]{4}[-/][0-9T:. +Z/-]+\z"
+_ISO_Z_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 # Largest magnitude of epoch seconds that fits Spark's microsecond timestamps.
 _MAX_EPOCH_SECONDS = 9_223_372_036_854
@@ -80,21 +84,22 @@ def parse_published(text: Column) -> Column:
     date-time: missing parts take their start (``2020-08`` is 1 August), fractions keep
     microseconds, ``Z`` and offsets are honoured and no zone means UTC.
     """
-    attempts = [F.try_to_timestamp(text, F.lit(p)) for p in PUBLISHED_PATTERNS]
+    plain = F.when(text.rlike(_PLAIN_TIME), text)
+    attempts = [F.try_to_timestamp(plain, F.lit(p)) for p in PUBLISHED_PATTERNS]
     trimmed = F.regexp_replace(text, r"^\s+|\s+\z", "")
-    iso = F.when(trimmed.rlike(_YEAR_FIRST), trimmed.try_cast(T.TimestampType()))
+    iso = F.when(trimmed.rlike(_ISO_8601), trimmed.try_cast(T.TimestampType()))
     return F.coalesce(*attempts, iso)
 
 
 def parse_iso_z(text: Column) -> Column:
     """Read text that must be exactly ``yyyy-MM-ddTHH:mm:ssZ`` as UTC; anything else is null."""
-    return F.try_to_timestamp(text, F.lit(ISO_Z_PATTERN))
+    return F.when(text.rlike(_ISO_Z_SHAPE), F.try_to_timestamp(text, F.lit(ISO_Z_PATTERN)))
 
 
 def parse_epoch_seconds(seconds: Column) -> Column:
     """Turn epoch seconds into a timestamp; values beyond Spark's range give null."""
-    as_long = seconds.cast(T.LongType())
-    return F.when(F.abs(as_long) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(as_long))
+    as_long = seconds.try_cast(T.LongType())
+    return F.when(as_long.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.timestamp_seconds(as_long))
 
 
 def parse_time_field(df: DataFrame, name: str) -> Column:

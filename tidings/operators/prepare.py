@@ -61,9 +61,16 @@ def filter_month(df: DataFrame, month: str | Month) -> DataFrame:
 
 
 def rename_feed_columns(df: DataFrame) -> DataFrame:
-    """Rename hyphenated feed fields (``en-title``, ``source-name``, ``source-id``)."""
-    present = {old: new for old, new in FEED_RENAMES.items() if old in df.columns}
-    return df.withColumnsRenamed(present) if present else df
+    """Rename hyphenated feed fields (``en-title``, ``source-name``, ``source-id``).
+
+    Where a table has both spellings, the hyphenated one fills the gaps of the other.
+    """
+    for old, new in FEED_RENAMES.items():
+        if old in df.columns and new in df.columns:
+            df = df.withColumn(new, F.coalesce(F.col(new), F.col(f"`{old}`"))).drop(old)
+        elif old in df.columns:
+            df = df.withColumnRenamed(old, new)
+    return df
 
 
 def limit_sample(df: DataFrame, n: int | None) -> DataFrame:
@@ -84,11 +91,11 @@ def with_clean_headline(df: DataFrame, headline: str | None = None,
     title is ``en_title``, or ``en-title`` as feeds spell it. A CSV-layout table passes
     its own headline column as ``headline``.
     """
-    english = next((c for c in ("en_title", "en-title") if c in df.columns), None)
+    english = [F.col(f"`{c}`") for c in ("en_title", "en-title") if c in df.columns]
     if headline is not None:
         chosen = F.col(headline)
-    elif english is not None:
-        chosen = choose_headline(F.col(f"`{english}`"), F.col(fallback))
+    elif english:
+        chosen = choose_headline(F.coalesce(*english), F.col(fallback))
     else:
         chosen = F.col(fallback)
     return df.withColumn("clean_headline", normalize_headline(chosen))

@@ -71,6 +71,8 @@ def column_type_entries(df: DataFrame, expected: Mapping[str, str]):
 
 
 def value_range_entries(df: DataFrame, column: str, lo: float, hi: float):
+    if column not in df.columns:
+        return [("value_range", column, F.count(F.lit(1)))]
     col = F.col(column)
     bad = col.isNotNull() & (F.isnan(col) | (col < F.lit(lo)) | (col > F.lit(hi)))
     return [("value_range", column, F.count_if(bad))]

@@ -18,7 +18,7 @@ from tidings.operators.prepare import with_quarter
 # Relative standard deviation of the HyperLogLog++ sketches. 0.005 keeps a 2% error bound
 # at four standard deviations (a fixed 64 KiB sketch per group, however large the group);
 # 0.01 keeps a 5% bound at five (16 KiB).
-DISTINCT_RSD = 0.005
+DISTINCT_LOG2_BUCKETS = 16
 SOURCES_RSD = 0.01
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
@@ -69,11 +69,11 @@ def approx_distinct_sources(df: DataFrame, rsd: float = SOURCES_RSD) -> DataFram
     ))
 
 
-def approx_distinct_urls(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_urls(df: DataFrame, log2_buckets: int = DISTINCT_LOG2_BUCKETS) -> DataFrame:
     """Per (year, month): exact rows and an estimate of distinct urls."""
     return df.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("url", rsd).cast("double").alias("approx_urls"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("url", log2_buckets)).cast("double").alias("approx_urls"),
     )
 
 

@@ -63,11 +63,10 @@ class ToneModel:
 def labelled_headlines(cleaned: DataFrame, labels: DataFrame) -> DataFrame:
     """Distinct (url, headline, label) pairs of cleaned rows whose url has a label."""
     resolved = resolved_labels(labels).select("url", F.col("majority_label").alias("label"))
-    pairs = cleaned.select("url", "clean_headline").distinct()
-    return pairs.join(resolved, "url")
+    return cleaned.select("url", "clean_headline").join(resolved, "url").distinct()
 
 
-def train_tone_model(training: DataFrame, reg: float = 0.1, max_iter: int = 50) -> ToneModel:
+def train_tone_model(training: DataFrame, reg: float = 0.01, max_iter: int = 50) -> ToneModel:
     """Fit the scorer on rows with ``clean_headline`` and ``label`` (-1, 0 or 1)."""
     data = training.select(F.col("clean_headline").alias("_text"),
                            (F.col("label") + 1).cast("double").alias("_label"))
@@ -75,7 +74,7 @@ def train_tone_model(training: DataFrame, reg: float = 0.1, max_iter: int = 50)
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=" ", toLowercase=False),
         HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=NUM_FEATURES, binary=True),
         LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
-                           regParam=reg, elasticNetParam=0.0, maxIter=max_iter,
+                           regParam=reg, standardization=False, elasticNetParam=0.0, maxIter=max_iter,
                            probabilityCol="_probability", rawPredictionCol="_raw",
                            predictionCol="_prediction"),
     ]

@@ -7,6 +7,7 @@ safe: running a step twice leaves the zones as after one run.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -56,8 +57,8 @@ def curated_rows(cleaned: DataFrame, dims: Sequence[str] = CURATED_DIMS) -> Data
 
 
 def aggregate_quarter(spark: SparkSession, cleaned_root: str, curated_root: str,
-                      month: str | Month, dims: Sequence[str] = CURATED_DIMS) -> bool:
-    """Roll up the calendar quarter of ``month`` and replace the curated quarter.
+                      month: str | Month, dims: Sequence[str] = CURATED_DIMS, to_date: bool = False) -> bool:
+    """Roll up the calendar quarter of ``month``, or its part up to that month, and replace the curated quarter.
 
     Whichever of the quarter's three cleaned months are stored are read together by
     column name; missing months are skipped, other read errors fail. Returns False, and
@@ -66,7 +67,8 @@ def aggregate_quarter(spark: SparkSession, cleaned_root: str, curated_root: str,
     use_utc(spark)
     m = optional_month(month)
     q = Quarter(m.year, m.quarter)
-    cleaned = zones.read_months(spark, cleaned_root, q.months())
+    months = [x for x in q.months() if not to_date or x.month <= m.month]
+    cleaned = zones.read_months(spark, cleaned_root, months)
     if cleaned is None:
         return False
     sinks.replace_quarter(curated_rows(cleaned, dims), curated_root, q)
@@ -241,7 +243,7 @@ def backfill_snapshots(spark: SparkSession, raw_root: str, cleaned_root: str, cu
     for m in month_range(optional_month(start), optional_month(end)):
         if fs.exists(spark, zones.month_path(raw_root, m)):
             clean_month(spark, raw_root, cleaned_root, m, scorer)
-        written = aggregate_quarter(spark, cleaned_root, curated_root, m)
+        written = aggregate_quarter(spark, cleaned_root, curated_root, m, to_date=True)
         if written:
             snap = read_curated_quarter(spark, curated_root, Quarter(m.year, m.quarter))
             snap.drop("year", "quarter").write.mode("overwrite").parquet(
@@ -265,8 +267,8 @@ class Backfill:
     Each month whose three steps completed gets a marker under ``ledger_root``. A restart
     resumes at the first month without a marker and redoes that month from its ingest
     step, which replaces whatever a stopped run left behind. Landing records are first
-    sorted into publication months once (``ledger_root/landing``), so each monthly
-    ingest reads only its own month instead of the whole landing set.
+    sorted into publication months once a run (under ``ledger_root/landing``), so each
+    monthly ingest reads only its own month instead of the whole landing set.
     """
 
     def __init__(self, spark: SparkSession, landing: DataFrame, raw_root: str, cleaned_root: str,
@@ -285,13 +287,17 @@ class Backfill:
         return [m for m in self.months if fs.exists(self.spark, self._marker(m))]
 
     def _staged(self) -> str:
-        staged = f"{self.ledger_root}/landing"
-        if not fs.exists(self.spark, f"{staged}/_STAGED"):
-            from tidings.operators.prepare import parse_articles
-            first, last = self.months[0], self.months[-1]
-            rows = parse_articles(self.landing, start=first, end=last).drop("published_ts")
+        """Sort the landing records of all months not yet done into a new folder.
+
+        Each run stages afresh, so a longer span and new landing files are seen.
+        """
+        from tidings.operators.prepare import parse_articles
+        staged = f"{self.ledger_root}/landing/{uuid.uuid4().hex[:12]}"
+        done = set(self.completed())
+        pending = [m for m in self.months if m not in done]
+        if pending:
+            rows = parse_articles(self.landing, start=pending[0], end=pending[-1]).drop("published_ts")
             sinks.overwrite_months(rows, staged)
-            fs.write_text(self.spark, f"{staged}/_STAGED", "ok")
         return staged
 
     def run(self, max_steps: int | None = None) -> BackfillProgress:

@@ -42,7 +42,7 @@ def _typed_periods(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def read_zone(spark: SparkSession, root: str) -> DataFrame:
     """Read a whole zone with its partition columns as integers."""
-    df = spark.read.parquet(root)
+    df = spark.read.option("mergeSchema", True).parquet(root)
     return _typed_periods(df, ("year", "month", "quarter"))
 
 
@@ -83,8 +83,8 @@ def lookup_quarter(spark: SparkSession, root: str, year: int, quarter: int) -> D
     if not fs.exists(spark, path):
         raise PeriodNotFound(f"quarter {q.directory} is not stored under {root}")
     try:
-        df = spark.read.parquet(path)
-        df.schema  # resolve files and footers now, not at first use
+        df = spark.read.option("mergeSchema", True).parquet(path)
+        df.schema  # merging reads every file's footer now, not at first use
     except (AnalysisException, Py4JJavaError) as err:
         raise PeriodUnreadable(f"quarter {q.directory} under {root} cannot be read: {err}") from err
     data = [c for c in df.columns if c not in ("year", "quarter")]
@@ -101,7 +101,10 @@ def list_quarters(spark: SparkSession, root: str) -> DataFrame:
     if not fs.exists(spark, root):
         return spark.createDataFrame([], schema)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-             .load(root).select("year", "quarter").distinct())
+             .load(root))
+    if "quarter" not in files.columns:
+        return spark.createDataFrame([], schema)
+    files = files.select("year", "quarter").distinct()
     return files.select(
         F.format_string("year=%d/quarter=%d", "year", "quarter").alias("dataset"),
         F.col("year").cast("int").alias("year"), F.col("quarter").cast("int").alias("quarter"))
