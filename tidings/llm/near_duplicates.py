@@ -26,7 +26,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidings.llm.links import components
-from tidings.llm.tables import stored
+from tidings.llm.tables import small_batches, stored
 from tidings.llm.words import Words, mix, word_blocks
 
 _EMPTY = np.uint64(2**64 - 1)
@@ -177,7 +177,7 @@ def near_duplicate_groups(documents: DataFrame, *, doc_id: str = "doc_id", text:
     With the defaults, two documents of similarity 0.8 share the three bands that a comparison
     asks for with a probability of 0.999, and documents of similarity 0.5 in one case of forty. ``weighted`` counts repeated runs as often as they occur when signatures are made.
     """
-    texts = documents.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).where("doc is not null")
+    texts = small_batches(documents).select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).where("doc is not null")
     kind = texts.schema["doc"].dataType.simpleString()
     signed = stored(texts.mapInArrow(_signer(gram, bands, band_rows, weighted),
                                      f"doc {kind}, n bigint, d1 bigint, d2 bigint, bands array<bigint>"), "signatures")

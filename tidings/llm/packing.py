@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tidings.llm.tables import stored
+from tidings.llm.tables import small_batches, stored
 from tidings.llm.words import NOT_SPACE, SAME, word_blocks
 
 _MOST_KNOWN = 400_000
 _CHUNKS_AT_A_TIME = 2000
+_BLOCK_BYTES = 1 << 20  # each different chunk is looked up once a block
 
 
 class ChunkCoder:
@@ -65,7 +66,7 @@ class ChunkCoder:
 
     def encode(self, texts: pa.Array):
         """Yield the token ids of each text, in order."""
-        for words in word_blocks(texts, NOT_SPACE, SAME):
+        for words in word_blocks(texts, NOT_SPACE, SAME, _BLOCK_BYTES):
             hashes, at, back = np.unique(words.hashes, return_index=True, return_inverse=True)
             if len(self.places) > _MOST_KNOWN:
                 self._forget()
@@ -100,7 +101,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, *, doc_id: str = "doc_id"
 
     ``tokenizer`` is the path of the tokenizer's file, which every executor can read.
     """
-    texts = documents.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
+    texts = small_batches(documents).select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     kind = texts.schema["doc"].dataType.simpleString()
 
     def cut(batches):

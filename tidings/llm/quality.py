@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.samples import in_training_part, labelled_texts
+from tidings.llm.tables import small_batches
 from tidings.llm.words import ALPHANUMERIC, LOWER, NOT_SPACE, word_blocks
 
 _SYMBOLS = NOT_SPACE & ~ALPHANUMERIC
@@ -130,5 +131,5 @@ def score_quality(documents: DataFrame, model: tuple[WordVectors, Network], *, t
         vectors, network = shared.value
         return pd.Series(network.scores(vectors.pool(pa.array(texts, pa.string(), from_pandas=True))))
 
-    return documents.withColumn(score, scored(F.col(text)))
+    return small_batches(documents).withColumn(score, scored(F.col(text)))
 

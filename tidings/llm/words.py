@@ -1,8 +1,9 @@
 """Vectorised words of whole texts: boundaries, hashes and n-gram hashes from the bytes of an Arrow column.
 
-Everything here runs inside Spark tasks, on blocks of about a megabyte of text. A text is
-never cut: one longer than a block is a block of its own. Hashes are 64 bits wide and
-depend on the words alone, so they agree between tasks, tables and runs.
+Everything here runs inside Spark tasks, on blocks of about 256 KB of text, whose arrays of a
+few megabytes keep a worker small. A text is never cut: one longer than a block is a block of
+its own. Hashes are 64 bits wide and depend on the words alone, so they agree between tasks,
+tables and runs.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
