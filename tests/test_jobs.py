@@ -86,6 +86,12 @@ def test_supplied_schema_replaces_inference(spark, work, landing):
     assert report.written == 10
 
 
+def test_ingest_without_a_readable_time_reports_all_rejected(spark, work):
+    rows = spark.createDataFrame([("unknown", "a"), (None, "b")], "published_at string, title string")
+    report = ingest_json(spark, rows, f"{work}/raw")
+    assert (report.rows_in, report.rejected, report.month_counts) == (2, 2, [])
+
+
 def test_sample_takes_rows_once(spark, work, landing):
     report = ingest_json(spark, f"{landing}/*.json", f"{work}/raw", sample=4)
     assert zones.read_zone(spark, f"{work}/raw").count() == report.written <= 4
@@ -121,6 +127,26 @@ def test_replace_month_with_zero_rows(spark, work, landing):
     assert zones.read_month(spark, raw, Month(2020, 8)).count() == 3
 
 
+def test_replaced_periods_without_rows_end_up_empty(spark, work):
+    root, months = f"{work}/zone", [Month(2020, 7), Month(2020, 8), Month(2020, 9)]
+    rows = spark.createDataFrame([("a", 2020, 7), ("b", 2020, 8)], "url string, year int, month int")
+    batch.replace_periods(rows, root, "month", months)
+    batch.replace_periods(rows.where("month = 8"), root, "month", months)
+    assert [zones.read_month(spark, root, m).count() for m in months] == [0, 1, 0]
+    batch.replace_periods(rows.where("url = 'none'"), root, "month", months)
+    assert [zones.read_month(spark, root, m).count() for m in months] == [0, 0, 0]
+
+
+def test_failed_replacement_keeps_stored_periods(spark, work):
+    root = f"{work}/zone"
+    rows = spark.createDataFrame([("a", 2020, 7)], "url string, year int, month int")
+    batch.replace_periods(rows, root, "month", [Month(2020, 7)])
+    broken = rows.withColumn("url", F.raise_error(F.lit("stopped on purpose")).cast("string"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        batch.replace_periods(broken, root, "month", [Month(2020, 7)])
+    assert zones.read_month(spark, root, Month(2020, 7)).count() == 1
+
+
 def test_run_month_stops_at_first_failure(spark, work):
     no_time = spark.createDataFrame([("t", "en")], "title string, language string")
     run = batch.run_month(spark, no_time, f"{work}/raw", f"{work}/cleaned", f"{work}/curated", "2020-08")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,10 +42,6 @@ def clean_month(spark: SparkSession, raw_root: str, cleaned_root: str, month: st
     return int(seen.get.get("kept", 0))
 
 
-def _stored_months(spark: SparkSession, root: str, months: Iterable[Month]) -> list[Month]:
-    return [m for m in months if fs.exists(spark, zones.month_path(root, m))]
-
-
 def curated_rows(cleaned: DataFrame, dims: Sequence[str] = CURATED_DIMS) -> DataFrame:
     """Quarterly statistics from cleaned rows, the quarter taken from the month partition.
 
@@ -82,22 +78,22 @@ def read_curated_quarter(spark: SparkSession, curated_root: str, quarter: Quarte
 def replace_periods(df: DataFrame, root: str, kind: str, targets: Sequence[Month | Quarter]) -> None:
     """Replace each target period with its rows in ``df``; periods without rows end up empty.
 
-    ``kind`` is ``"month"`` or ``"quarter"``. Stored targets are first emptied, then one
-    partitioned write with dynamic overwrite fills every period that has rows, and
-    targets still missing get an empty result.
+    ``kind`` is ``"month"`` or ``"quarter"``. One partitioned write with dynamic overwrite
+    replaces every period that has rows; only then do targets without rows get an empty
+    result. A failure on the way leaves each period as it was or as it should be.
     """
+    if not targets:
+        return
     spark = df.sparkSession
     path = zones.month_path if kind == "month" else zones.quarter_path
-    empty = df.limit(0).drop("year", kind)
-    for t in targets:
-        if fs.exists(spark, path(root, t)):
-            empty.write.mode("overwrite").parquet(path(root, t))
+    before = [fs.file_names(spark, path(root, t)) for t in targets]
     if kind == "month":
         sinks.overwrite_months(df, root)
     else:
         sinks.overwrite_quarters(df, root)
-    for t in targets:
-        if not fs.exists(spark, path(root, t)):
+    empty = df.limit(0).drop("year", kind)
+    for t, names in zip(targets, before):
+        if fs.file_names(spark, path(root, t)) == names:  # each write names its files anew
             empty.write.mode("overwrite").parquet(path(root, t))
 
 
@@ -221,8 +217,7 @@ def refresh_after_append(spark: SparkSession, late_rows: DataFrame, raw_root: st
     touched months.
     """
     sinks.append_months(late_rows, raw_root)
-    touched = months_touched(zones.read_zone(spark, raw_root).join(
-        late_rows.select("year", "month").distinct(), ["year", "month"], "left_semi"))
+    touched = months_touched(late_rows)
     clean_months(spark, raw_root, cleaned_root, touched, scorer)
     aggregate_quarters(spark, cleaned_root, curated_root,
                        sorted({Quarter(m.year, m.quarter) for m in touched}))

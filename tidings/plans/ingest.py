@@ -61,21 +61,15 @@ def ingest_json(spark: SparkSession, source, raw_root: str, start: str | Month |
         records = limit_sample(records, sample).checkpoint(eager=True)
     parsed = with_published_ts(records, ts_col)
 
-    seen = Observation("ingest")
-    observed = parsed.observe(seen, F.count(F.lit(1)).alias("rows_in"),
-                              F.count_if(F.col("published_ts").isNull()).alias("rejected"))
-
-    def kept_rows(df: DataFrame) -> DataFrame:
-        out = with_year_month(df.where(F.col("published_ts").isNotNull()))
-        return filter_month_range(out, lo, hi)
-
+    kept = filter_month_range(with_year_month(parsed.where(F.col("published_ts").isNotNull())), lo, hi)
     if overwrite:
-        sinks.overwrite_months(kept_rows(observed), raw_root)
+        sinks.overwrite_months(kept, raw_root)
     else:
-        sinks.append_months(kept_rows(observed), raw_root)
-    metrics = seen.get
-    counts = [(r["year"], r["month"], r["row_count"]) for r in monthly_counts(kept_rows(parsed)).collect()]
-    return IngestReport(ts_col, int(metrics.get("rows_in", 0)), int(metrics.get("rejected", 0)), counts)
+        sinks.append_months(kept, raw_root)
+    found = [(r["year"], r["month"], r["row_count"]) for r in monthly_counts(with_year_month(parsed)).collect()]
+    counts = [(y, m, n) for y, m, n in found if y is not None
+              and (lo is None or lo <= Month(y, m)) and (hi is None or Month(y, m) <= hi)]
+    return IngestReport(ts_col, sum(n for _, _, n in found), sum(n for y, _, n in found if y is None), counts)
 
 
 def ingest_month(spark: SparkSession, source, raw_root: str, month: str | Month,
@@ -108,9 +102,3 @@ def ingest_csv_month(spark: SparkSession, source, raw_root: str, month: str | Mo
     seen = Observation("csv")
     sinks.replace_month(kept.observe(seen, F.count(F.lit(1)).alias("written")), raw_root, m)
     return int(seen.get.get("written", 0))
-
-
-def ingest_feed(spark: SparkSession, records: DataFrame, raw_root: str,
-                time_column: str | None = None) -> IngestReport:
-    """Append feed records of any time type (text, epoch seconds, timestamp) by month."""
-    return ingest_json(spark, records, raw_root, time_column=time_column)

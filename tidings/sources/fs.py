@@ -25,16 +25,12 @@ def child_dirs(spark: SparkSession, uri: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
 
 
-def has_data_files(spark: SparkSession, uri: str) -> bool:
-    """True when the folder holds at least one visible file (not ``_`` or ``.`` prefixed)."""
+def file_names(spark: SparkSession, uri: str) -> set[str]:
+    """Names of the files in a folder; empty when it does not exist."""
     fs, path = _fs_and_path(spark, uri)
     if not fs.exists(path):
-        return False
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")):
-            return True
-    return False
+        return set()
+    return {s.getPath().getName() for s in fs.listStatus(path) if s.isFile()}
 
 
 def write_text(spark: SparkSession, uri: str, text: str) -> None:
@@ -45,16 +41,3 @@ def write_text(spark: SparkSession, uri: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-
-
-def read_text(spark: SparkSession, uri: str) -> str | None:
-    fs, path = _fs_and_path(spark, uri)
-    if not fs.exists(path):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(path)
-    try:
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(data).decode("utf-8")

@@ -7,8 +7,6 @@ several tasks instead of writing thousands of tiny files or one huge one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,18 +38,6 @@ def replace_month(df: DataFrame, root: str, month: Month) -> None:
     body.write.mode("overwrite").parquet(month_path(root, month))
 
 
-def replace_months(df: DataFrame, root: str, months: Iterable[Month]) -> None:
-    """Replace each named month with its rows in ``df``; a month without rows ends up empty.
-
-    Months are first replaced by an empty result (a metadata-sized write each), then one
-    partitioned write fills those that have rows.
-    """
-    empty = df.limit(0)
-    for month in months:
-        replace_month(empty, root, month)
-    overwrite_months(df, root)
-
-
 def replace_quarter(df: DataFrame, root: str, quarter: Quarter) -> None:
     """Replace one curated quarter with ``df``'s rows."""
     df.drop("year", "quarter").write.mode("overwrite").parquet(quarter_path(root, quarter))

@@ -3,14 +3,15 @@
 A landing batch is the set of records sharing one landing time. The watermark of a batch
 is the greatest publication time of all earlier batches minus the allowed lateness; a
 record published before its batch's watermark is dropped as too late and counted
-apart. The first batch has no watermark.
+apart. The first batch has no watermark, nor have records without a landing time.
 
 Spark's built-in watermark drops late rows silently and moves only between
 micro-batches, whatever landing times a micro-batch holds. Here the rule follows landing
 times exactly, and the dropped rows are reported, so the job keeps its own watermark:
-each micro-batch writes its counts and its greatest publication time under the
-checkpoint, keyed by batch id. Re-running a batch after a failure rewrites the same
-files, so each batch counts exactly once.
+each micro-batch writes its counts and the greatest publication time of each of its
+landing times under the checkpoint, keyed by batch id. Re-running a batch after a failure
+rewrites the same files, so each batch counts exactly once. A landing time may be spread
+over any number of files and micro-batches: only strictly earlier ones set its watermark.
 """
 
 from __future__ import annotations
@@ -25,25 +26,26 @@ from tidings.sources import fs
 COUNT_SCHEMA = "year int, month int, row_count bigint, dropped_count bigint"
 
 
-def judge_lateness(rows: DataFrame, prior_max=None, lateness_days: int = 30,
+def landing_marks(rows: DataFrame, landed: str = "landed_at") -> DataFrame:
+    """The greatest publication time of each landing time: (landed, batch_max)."""
+    return (rows.where(F.col(landed).isNotNull()).groupBy(landed)
+            .agg(F.max("published_ts").alias("batch_max")))
+
+
+def judge_lateness(rows: DataFrame, marks: DataFrame, lateness_days: int = 30,
                    landed: str = "landed_at") -> DataFrame:
     """Mark each parsed row ``on_time`` against the watermark of its landing batch.
 
-    ``prior_max`` is the greatest publication time before these rows' landing times (a
-    timestamp literal or None). Within ``rows``, each landing time's watermark also
-    takes the greatest publication time of earlier landing times, via a running maximum
-    over one row per landing time.
+    ``marks`` holds :func:`landing_marks` of these rows and of all that landed before,
+    possibly several for one landing time. The running maximum works on one row per
+    landing time, never on the articles.
     """
-    per_batch = rows.groupBy(landed).agg(F.max("published_ts").alias("batch_max"))
     earlier = Window.orderBy(landed).rowsBetween(Window.unboundedPreceding, -1)
-    running = F.max("batch_max").over(earlier)
-    if prior_max is not None:
-        running = F.greatest(running, F.lit(prior_max).cast("timestamp"))
-    marks = per_batch.select(landed, (running - F.expr(f"INTERVAL {int(lateness_days)} DAYS"))
-                             .alias("watermark"))
-    judged = rows.join(marks, landed, "left")
+    watermark = F.max("batch_max").over(earlier) - F.expr(f"INTERVAL {int(lateness_days)} DAYS")
+    watermarks = (marks.groupBy(landed).agg(F.max("batch_max").alias("batch_max"))
+                  .select(landed, watermark.alias("watermark")))
     on_time = F.col("watermark").isNull() | (F.col("published_ts") >= F.col("watermark"))
-    return judged.withColumn("on_time", on_time)
+    return rows.join(watermarks, landed, "left").withColumn("on_time", on_time)
 
 
 def count_by_month(judged: DataFrame) -> DataFrame:
@@ -56,15 +58,17 @@ def count_by_month(judged: DataFrame) -> DataFrame:
 def month_counts_with_lateness(parsed: DataFrame, lateness_days: int = 30) -> DataFrame:
     """The whole-table form of the rule: the same counts a stream of landing batches gives."""
     kept = with_year_month(parsed.where(F.col("published_ts").isNotNull()))
-    return count_by_month(judge_lateness(kept, None, lateness_days))
+    return count_by_month(judge_lateness(kept, landing_marks(kept), lateness_days))
 
 
 class LatenessCounter:
     """``foreachBatch`` handler that applies the lateness rule and stores its state.
 
-    State lives under ``state_root``: ``counts/batch=N`` holds the batch's counts per
-    month and ``marks/batch=N`` its greatest publication time. Both are overwritten when
-    a batch is replayed.
+    State lives under ``state_root``: ``marks/batch=N`` holds the greatest publication
+    time of each landing time in the batch, and ``counts/batch=N`` the batch's counts per
+    month. Both are overwritten when a batch is replayed. The marks are stored before they
+    are joined to the articles, so Spark knows their size and broadcasts them only while
+    they are small.
     """
 
     def __init__(self, state_root: str, lateness_days: int = 30, time_column: str = "published_at"):
@@ -72,24 +76,15 @@ class LatenessCounter:
         self.lateness_days = lateness_days
         self.time_column = time_column
 
-    def _prior_max(self, spark: SparkSession, batch_id: int):
-        marks = f"{self.state_root}/marks"
-        if not fs.exists(spark, marks):
-            return None
-        found = (spark.read.parquet(marks).where(F.col("batch") < batch_id)
-                 .agg(F.max("batch_max").alias("m")).collect())
-        return found[0]["m"] if found else None
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = with_published_ts(batch, self.time_column)
         kept = with_year_month(parsed.where(F.col("published_ts").isNotNull()))
-        prior = self._prior_max(spark, batch_id)
-        judged = judge_lateness(kept, prior, self.lateness_days)
-        count_by_month(judged).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.state_root}/counts/batch={batch_id}")
-        (kept.agg(F.max("published_ts").alias("batch_max")).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.state_root}/marks/batch={batch_id}"))
+        marks = f"{self.state_root}/marks"
+        landing_marks(kept).coalesce(1).write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
+        known = spark.read.parquet(marks).where(F.col("batch") <= batch_id).drop("batch")
+        count_by_month(judge_lateness(kept, known, self.lateness_days)).coalesce(1).write.mode(
+            "overwrite").parquet(f"{self.state_root}/counts/batch={batch_id}")
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Counted and dropped rows per month over every batch so far."""
