@@ -29,7 +29,7 @@ from tidings.llm.tables import small_batches, stored
 from tidings.llm.words import NOT_SPACE, SAME, word_blocks
 
 _MOST_KNOWN = 400_000
-_CHUNKS_AT_A_TIME = 2000
+_CHUNKS_AT_A_TIME = 300
 _BLOCK_BYTES = 1 << 20  # each different chunk is looked up once a block
 
 
@@ -37,7 +37,8 @@ class ChunkCoder:
     """Token ids of texts, put together from those of the chunks between white space.
 
     For tokenizers that split at white space and drop it. Each different chunk is tokenised
-    once and remembered, up to a bound at which remembering starts afresh.
+    once, in a line with other new ones, and remembered, up to a bound at which remembering
+    starts afresh.
     """
 
     def __init__(self, path: str):
@@ -51,10 +52,15 @@ class ChunkCoder:
         self.ids, self.end = np.zeros(4096, np.uint32), 0
 
     def _learn(self, hashes: list[int], chunks: list[str]) -> None:
-        coded = [x.ids for start in range(0, len(chunks), _CHUNKS_AT_A_TIME) for x in
-                 self.tokenizer.encode_batch(chunks[start: start + _CHUNKS_AT_A_TIME], add_special_tokens=False)]
-        sizes = np.array([len(x) for x in coded], np.int64)
-        ids = np.fromiter((i for x in coded for i in x), np.uint32, sizes.sum())
+        coded, counted = [], []
+        for start in range(0, len(chunks), _CHUNKS_AT_A_TIME):
+            some = chunks[start: start + _CHUNKS_AT_A_TIME]
+            line = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            starts = np.cumsum([0] + [len(chunk) + 1 for chunk in some])
+            begins = np.array(line.offsets, np.int64).reshape(-1, 2)[:, 0]
+            coded.append(np.array(line.ids, np.uint32))
+            counted.append(np.bincount(np.searchsorted(starts, begins, "right") - 1, minlength=len(some)))
+        ids, sizes = np.concatenate(coded), np.concatenate(counted)
         first, count = len(self.places), len(hashes)
         self.starts, self.sizes = _room(self.starts, first + count), _room(self.sizes, first + count)
         self.ids = _room(self.ids, self.end + len(ids))
