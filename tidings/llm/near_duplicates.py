@@ -19,9 +19,11 @@ the same id are one document; further columns are ignored.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from tidings.llm.words import Words, mix, word_blocks
 
 _EMPTY = np.uint64(2**64 - 1)
 _SHINGLE_BITS = np.uint64(44)
+_PLANES = 4
 
 
 def shingles(words: Words, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,17 +81,42 @@ def dart_signatures(rows: np.ndarray, elements: np.ndarray, weights: np.ndarray,
     return signature.reshape(n_rows, size)
 
 
+def bit_planes(signatures: np.ndarray) -> np.ndarray:
+    """Four bits of every coordinate, as 64-bit words: all first bits, then all second bits and so on."""
+    n, size = signatures.shape
+    mixed = mix(signatures)
+    planes = np.zeros((n, _PLANES, -(-size // 64) * 8), np.uint8)
+    for i in range(_PLANES):
+        planes[:, i, : -(-size // 8)] = np.packbits((mixed >> np.uint64(i) & np.uint64(1)).astype(bool), axis=1)
+    return planes.reshape(n, -1).view(np.int64)
+
+
+def _coordinates_apart(size: int) -> Column:
+    """On how many of ``size`` coordinates the columns sketch and sketch_b differ; one in 16 differences goes unseen."""
+    words = -(-size // 64)
+    differ = lambda at: F.col("sketch")[at].bitwiseXOR(F.col("sketch_b")[at])
+    return sum((F.bit_count(reduce(Column.bitwiseOR, [differ(plane * words + word) for plane in range(_PLANES)]))
+                for word in range(words)), F.lit(0))
+
+
+def _most_apart(size: int, similarity: float) -> float:
+    """Seen differences that a pair of this similarity stays under but for a few cases in a million."""
+    expected = (1 - similarity) * (1 - 2.0**-_PLANES)
+    return size * expected + 4.5 * (size * expected * (1 - expected)) ** 0.5
+
+
 def _signer(gram: int, bands: int, band_rows: int, weighted: bool):
     def sign(batches):
         for batch in batches:
-            sizes, first, second, keys = [], [], [], []
+            sizes, first, second, keys, sketches = [], [], [], [], []
             for words in word_blocks(batch.column(1)):
                 n = len(words.bounds) - 1
                 rows, elements, times = shingles(words, gram)
                 weights = times if weighted else np.ones_like(times)
-                signature = dart_signatures(rows, elements, weights, n, bands * band_rows).reshape(n * bands, band_rows)
+                signature = dart_signatures(rows, elements, weights, n, bands * band_rows)
+                sketches.append(bit_planes(signature).ravel())
                 key = np.tile(np.arange(1, bands + 1, dtype=np.uint64), n)
-                for part in signature.T:
+                for part in signature.reshape(n * bands, band_rows).T:
                     key = mix(key ^ part)
                 counts = np.bincount(rows, minlength=n)
                 edges = np.concatenate([[0], np.cumsum(counts)])
@@ -99,10 +127,11 @@ def _signer(gram: int, bands: int, band_rows: int, weighted: bool):
                 sizes.append(counts)
                 keys.append(key.view(np.int64))
             join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
-            offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * bands
+            lists = lambda parts, each: pa.ListArray.from_arrays(
+                pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * each), pa.array(join(parts)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(join(sizes)), pa.array(join(first)), pa.array(join(second)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(join(keys)))], ["doc", "n", "d1", "d2", "bands"])
+                [batch.column(0), pa.array(join(sizes)), pa.array(join(first)), pa.array(join(second)), lists(keys, bands),
+                 lists(sketches, _PLANES * -(-bands * band_rows // 64))], ["doc", "n", "d1", "d2", "bands", "sketch"])
 
     return sign
 
@@ -137,15 +166,15 @@ def _compared(pairs: DataFrame, texts: DataFrame, gram: int) -> DataFrame:
 
 
 def _banded_groups(banded: DataFrame, signatures: DataFrame, texts: DataFrame, gram: int, similarity: float,
-                   least_shared: int) -> DataFrame:
+                   least_shared: int, size: int) -> DataFrame:
     """(node, component) of the documents that links of enough similarity within bands join.
 
-    ``banded`` has (band, doc, n, fullness), ``signatures`` (doc, bands). All documents of a band are compared with
+    ``banded`` has (band, doc, n, fullness), ``signatures`` (doc, bands, sketch). All documents of a band are compared with
     its centre first, which joins nearly all of a large group of copies. An original shares more
     bands with its copies than they do among each other, so the centre is the document whose
     bands are the fullest. Pairs that are still apart are then compared too, unless the sizes
-    of their sets, the number of bands they share or, by the triangle inequality, their
-    distances from the centre rule them out.
+    of their sets, the number of bands they share, the coordinates on which they differ or, by
+    the triangle inequality, their distances from the centre rule them out.
     """
     reach = 1 - similarity + 1e-9
     centers = banded.groupBy("band").agg(F.min(F.struct(-F.col("fullness"), "doc"))["doc"].alias("center"))
@@ -163,6 +192,7 @@ def _banded_groups(banded: DataFrame, signatures: DataFrame, texts: DataFrame, g
     rest = apart.join(right, (F.col("band") == F.col("band_b")) & (F.col("doc") < F.col("doc_b")) & (F.col("part") != F.col("part_b"))
                       & (F.abs(F.col("far") - F.col("far_b")) <= reach)
                       & (F.least("n", "n_b") >= similarity * F.greatest("n", "n_b") - 1e-9)
+                      & (_coordinates_apart(size) <= _most_apart(size, similarity))
                       & (F.size(F.array_intersect("bands", "bands_b")) >= least_shared)
                       & (F.element_at(F.array_intersect("bands", "bands_b"), 1) == F.col("band")))
     more = _compared(rest.select(F.col("doc").alias("a"), F.col("doc_b").alias("b")).distinct(), texts, gram)
@@ -180,16 +210,17 @@ def near_duplicate_groups(documents: DataFrame, *, doc_id: str = "doc_id", text:
     texts = small_batches(documents).select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).where("doc is not null")
     kind = texts.schema["doc"].dataType.simpleString()
     signed = stored(texts.mapInArrow(_signer(gram, bands, band_rows, weighted),
-                                     f"doc {kind}, n bigint, d1 bigint, d2 bigint, bands array<bigint>"), "signatures")
+                                     f"doc {kind}, n bigint, d1 bigint, d2 bigint, bands array<bigint>, sketch array<bigint>"), "signatures")
     worded = signed.where("n > 0")
     copies = worded.groupBy("n", "d1", "d2").agg(F.min("doc").alias("first"))
-    members = stored(worded.join(copies, ["n", "d1", "d2"]).select("doc", "first", "n", F.when(
-        F.col("doc") == F.col("first"), F.col("bands")).alias("bands")), "copies")
+    own = [F.when(F.col("doc") == F.col("first"), F.col(c)).alias(c) for c in ("bands", "sketch")]
+    members = stored(worded.join(copies, ["n", "d1", "d2"]).select("doc", "first", "n", *own), "copies")
     signatures = members.where("bands is not null").distinct()
     keys = signatures.select("doc", "n", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     banded = keys.join(shared, "band").withColumn("fullness", F.sum("size").over(W.partitionBy("doc")))
-    grouped = _banded_groups(stored(banded, "bands"), signatures.select("doc", "bands"), texts, gram, similarity, least_shared)
+    grouped = _banded_groups(stored(banded, "bands"), signatures.select("doc", "bands", "sketch"), texts, gram, similarity,
+                             least_shared, bands * band_rows)
     named = members.join(grouped, members["first"] == grouped["node"], "left").select(
         F.col("doc"), F.coalesce("component", "first").alias("component_id")).distinct()
     return (documents.select(F.col(doc_id).alias("doc")).join(named, "doc", "left")
