@@ -45,8 +45,19 @@ def test_links_match_brute_force(spark):
     exact = linked_vectors(df, margin=0.2, block=16).collect()
     assert len(exact) == len(rows)
     assert {r.vec_id: (r.n_links, r.component_id) for r in exact} == want
-    usual = {r.vec_id: r.n_links for r in linked_vectors(df).collect()}
-    assert sum(usual.values()) >= 0.99 * sum(n for n, _ in want.values())
+    assert {r.vec_id: (r.n_links, r.component_id) for r in linked_vectors(df).collect()} == want
+
+
+def test_links_across_lists_count_for_both_vectors(spark):
+    rng = np.random.default_rng(4)
+    group = np.eye(16)[0] + np.pad(rng.uniform(-0.4, 0.4, size=(700, 2)), ((0, 0), (1, 13)))
+    vectors = np.concatenate([group, rng.normal(size=(300, 16))]).astype(np.float32)
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    for cosine in (0.98, 0.95):
+        want = (unit @ unit.T >= cosine).sum(axis=1) - 1
+        rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+        found = linked_vectors(spark.createDataFrame(rows, SHAPE), cosine=cosine, block=128).collect()
+        assert {r.vec_id: r.n_links for r in found} == dict(enumerate(want.tolist()))
 
 
 def test_empty_table(spark):

@@ -5,7 +5,9 @@ where they are stored as codes of their residual, one per group of dimensions. A
 searches its own list and every list whose border runs within ``margin`` of it. There its
 distance to a stored vector is added up from lookup tables; the stored vector's own coding
 error bounds how far that can be off, so no true neighbour is passed over at this step. What
-remains is compared by cosine in double precision.
+remains is compared by cosine in double precision. Of two linked vectors in different lists,
+at least one lies within half the linking distance of the border between them. If only one
+searches the other's list, the link counts for both there.
 
 Centres and codes are fitted on a bounded sample (``fit_rows``); every vector is indexed.
 Lists are dealt in blocks to tasks, so a long list is no single task, and equal vectors are
@@ -109,14 +111,22 @@ def _star(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = new
 
 
+def _reach(cosine: float) -> float:
+    """How far apart unit vectors of that cosine are, with room for rounding."""
+    return float(np.sqrt(2 - 2 * cosine)) + 1e-6
+
+
 def _searcher(index, cosine: float):
-    reach = np.sqrt(2 - 2 * cosine) + 1e-6
+    reach = _reach(cosine)
 
     def search(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         at = key[1].as_py()
         stored_rows = rows.column("stored").to_numpy()
         ids, copies = rows.column("first").to_numpy(), rows.column("copies").to_numpy()
         vectors = _unit(_matrix(rows.column("vector")))
+        home, lists = rows.column("home").to_numpy(), rows.column("searched").combine_chunks()
+        searches = np.zeros((len(ids), len(index.value.centres)), bool)
+        searches[np.repeat(np.arange(len(ids)), lists.value_lengths().fill_null(0)), lists.flatten()] = True
         q, x = np.flatnonzero(~stored_rows), np.flatnonzero(stored_rows)
         counts, left, right = np.zeros(len(ids), np.int64), [], []
         if len(q) and len(x):
@@ -127,9 +137,12 @@ def _searcher(index, cosine: float):
                 i, j = np.nonzero(index.value.distances(vectors[part], codes, at) <= reach + error)
                 i, j = part[i], x[j]
                 near = (np.einsum("ij,ij->i", vectors[i], vectors[j]) >= cosine) & (ids[i] != ids[j])
-                np.add.at(counts, i[near], copies[j[near]])
-                left.append(i[near])
-                right.append(j[near])
+                i, j = i[near], j[near]
+                np.add.at(counts, i, copies[j])
+                one_way = ~searches[j, home[i]]
+                np.add.at(counts, j[one_way], copies[i[one_way]])
+                left.append(i)
+                right.append(j)
         names, node = np.unique(ids, return_inverse=True)
         a, b = (node[np.concatenate([*side, np.zeros(0, np.int64)]).astype(np.int64)] for side in (left, right))
         root = names[_star(a, b, len(names))[node]]
@@ -140,13 +153,13 @@ def _searcher(index, cosine: float):
 
 
 def linked_vectors(embeddings: DataFrame, *, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label",
-                   cosine: float = 0.98, margin: float = 0.1, fit_rows: int = 20_000, block: int = 2048) -> DataFrame:
+                   cosine: float = 0.98, margin: float | None = None, fit_rows: int = 20_000, block: int = 2048) -> DataFrame:
     """Return (vec_id, n_links, component_id) per row of the table, ids being whole numbers.
 
-    ``margin`` is a distance between unit vectors. At half the linking distance (0.2 at a
-    cosine of 0.98) it finds all but a few in a million links whose difference points in no
-    special direction; at the full linking distance it finds every link.
+    ``margin`` is a distance between unit vectors. From half the linking distance on, which is
+    the default (0.1 at a cosine of 0.98), every link is found and counts for both its vectors.
     """
+    margin = _reach(cosine) / 2 if margin is None else margin
     named = embeddings.select(F.col(vec_id).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     sound = named.where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.expr(
         "exists(vector, x -> x != 0) and forall(vector, x -> x is not null and abs(x) < double('infinity'))"))
@@ -178,13 +191,17 @@ def _links(unique: DataFrame, index, cosine: float, margin: float, block: int) -
         for batch in batches:
             own, probes = index.value.lists(_unit(_matrix(batch.column("vector"))), margin)
             rows, at = np.nonzero(probes)
-            take = pa.array(np.concatenate([np.arange(len(own)), rows]))
-            out = batch.take(take)
+            take = np.concatenate([np.arange(len(own)), rows])
+            is_stored = np.arange(len(take)) < len(own)
+            out = batch.take(pa.array(take))
+            ends = np.concatenate([[0], np.cumsum(probes.sum(axis=1))])
+            searched = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(at, pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [*out.columns, pa.array(np.concatenate([own, at]).astype(np.int32)),
-                 pa.array(np.arange(len(take)) < len(own))], [*out.schema.names, "list", "stored"])
+                [*out.columns, pa.array(np.concatenate([own, at]), pa.int32()), pa.array(is_stored), pa.array(own[take], pa.int32()),
+                 searched.take(pa.array(take, mask=~is_stored))], [*out.schema.names, "list", "stored", "home", "searched"])
 
-    shape = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in unique.schema) + ", list int, stored boolean"
+    shape = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in unique.schema),
+                       "list int, stored boolean, home int, searched array<int>"])
     placed = stored(unique.mapInArrow(place, shape), "lists")
     sizes = placed.groupBy("label", "list").agg(*[
         F.ceil(F.count_if(side) / block).alias(name) for side, name in
@@ -195,6 +212,6 @@ def _links(unique: DataFrame, index, cosine: float, margin: float, block: int) -
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
              .withColumn("row_block", F.when(F.col("stored"), F.col("mine")).otherwise(F.col("other")))
              .withColumn("query_block", F.when(F.col("stored"), F.col("other")).otherwise(F.col("mine"))))
-    groups = dealt.select("label", "list", "row_block", "query_block", "first", "copies", "vector", "stored").groupBy(
-        "label", "list", "row_block", "query_block")
+    groups = dealt.select("label", "list", "row_block", "query_block", "first", "copies", "vector", "stored",
+                          "home", "searched").groupBy("label", "list", "row_block", "query_block")
     return stored(groups.applyInArrow(_searcher(index, cosine), "first long, n long, root long"), "links")
