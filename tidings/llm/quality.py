@@ -7,7 +7,8 @@ two layers turns that into the probability of label 1; its temperature is set on
 that it has not learned from.
 
 Learning takes a bounded sample of labelled rows (``per_label``, ``longest``); scoring reads
-every whole text. Defined cases: null and wordless texts get the score of an empty pool; rows
+every whole text. Where the bound cuts one label more than the other, scores are shifted back to
+the odds of all labelled rows, so a threshold means the same for inputs of any size. Defined cases: null and wordless texts get the score of an empty pool; rows
 without an id are scored like others and never learned from; repeated rows score alike; further
 columns are ignored.
 """
@@ -75,7 +76,8 @@ class WordVectors:
 class Network:
     """Two layers of weights, trained with Adam on standardised features; scores are probabilities of label 1."""
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, hidden: int = 24, turns: int = 400, rate: float = 0.02):
+    def __init__(self, x: np.ndarray, y: np.ndarray, hidden: int = 24, turns: int = 400, rate: float = 0.02, shift: float = 0.0):
+        self.shift = shift
         rng = np.random.default_rng(9)
         self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-3
         order = rng.permutation(len(x))
@@ -103,13 +105,20 @@ class Network:
         return np.tanh((x - self.mean) / self.scale @ self.layers[0] + self.layers[1]) @ self.layers[2] + self.layers[3]
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        return _sigmoid(self._logits(x) / self.temperature)
+        return _sigmoid(self._logits(x) / self.temperature + self.shift)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
+def _odds_shift(known: DataFrame, per_label: int) -> float:
+    """What a sample of at most ``per_label`` rows a label takes from the log odds of label 1."""
+    counts = {int(r["label"]): r["count"] for r in known.dropna().groupBy("label").count().collect()}
+    good, bad = (np.log(max(counts.get(label, 0) / per_label, 1)) for label in (1, 0))
+    return float(good - bad)
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
                 label: str = "quality", per_label: int = 3000, longest: int = 50_000) -> tuple[WordVectors, Network]:
     """Learn from labelled rows of the training part. Without any, every text scores one half."""
@@ -119,7 +128,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, *, doc_id: str = "doc_i
     vectors = WordVectors(column)
     if not texts:
         return vectors, Network(np.zeros((2, 2 * _SIZE + 5)), np.array([0.0, 1.0]), turns=0)
-    return vectors, Network(vectors.pool(column).astype(np.float64), np.array(marks, np.float64))
+    return vectors, Network(vectors.pool(column).astype(np.float64), np.array(marks, np.float64), shift=_odds_shift(known, per_label))
 
 
 def score_quality(documents: DataFrame, model: tuple[WordVectors, Network], *, text: str = "text", score: str = "score") -> DataFrame:
