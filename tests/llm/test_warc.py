@@ -38,5 +38,14 @@ def test_records_refer_to_their_response(spark):
                 assert f"response-header-{line}\r\n" in block.decode()
 
 
+def test_every_member_of_a_gzip_body_is_read(spark):
+    members = [gzip.compress(part) for part in (b"one ", b"", b"two ", b"three")]
+    head = "HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nContent-Type: text/plain"
+    bodies = {"<a>": b"".join(members), "<b>": b"\0\0".join(members), "<c>": b"".join(members) + b"no member"}
+    rows = [(_response(name, head, body),) for name, body in bodies.items()]
+    out = derive_records(spark.createDataFrame(rows, "record binary")).where("warc_type = 'conversion'").collect()
+    assert {r.refers_to: r.text for r in out} == dict.fromkeys(bodies, "one two three")
+
+
 def test_empty_table(spark):
     assert derive_records(spark.createDataFrame([], "record binary")).count() == 0

@@ -63,6 +63,20 @@ def write_record(headers: Headers, block: bytes) -> bytes:
     return b"WARC/1.1\r\n" + "".join(f"{n}: {v}\r\n" for n, v in lines).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def _inflated(body: bytes) -> bytes:
+    """All members of a compressed body, joined; what follows them and is no member is left out."""
+    first = zlib.decompressobj(47)
+    parts, rest = [first.decompress(body)], first.unused_data
+    while rest := rest.lstrip(b"\0"):
+        member = zlib.decompressobj(47)
+        try:
+            parts.append(member.decompress(rest))
+        except zlib.error:
+            break
+        rest = member.unused_data
+    return b"".join(parts)
+
+
 def _payload(headers: Headers, body: bytes) -> bytes:
     """The body without its transfer and content encodings; what can't be decoded stays as it is."""
     if "chunked" in _value(headers, "Transfer-Encoding").lower():
@@ -74,7 +88,7 @@ def _payload(headers: Headers, body: bytes) -> bytes:
         body = b"".join(parts) if parts else body
     if re.search("gzip|deflate", _value(headers, "Content-Encoding").lower()):
         try:
-            return zlib.decompressobj(47).decompress(body)
+            return _inflated(body)
         except zlib.error:
             return body
     return body
