@@ -7,10 +7,10 @@ SHAPE = "vec_id long, embedding array<float>, label int"
 
 def _expected(rows, cosine=0.98):
     sound = [(i, np.array(v, float), k) for i, v, k in rows
-             if v and k is not None and len(v) == 16 and None not in v and np.isfinite(v).all() and any(v)]
+             if v and k is not None and None not in v and np.isfinite(v).all() and any(v)]
     unit = {i: v / np.linalg.norm(v) for i, v, _ in sound}
     label = {i: k for i, _, k in sound}
-    near = {i: {j for j in unit if j != i and label[i] == label[j] and unit[i] @ unit[j] >= cosine} for i in unit}
+    near = {i: {j for j in unit if j != i and (label[i], len(unit[i])) == (label[j], len(unit[j])) and unit[i] @ unit[j] >= cosine} for i in unit}
     out = {}
     for i, *_ in rows:
         seen, todo = {i}, [i]
@@ -60,5 +60,14 @@ def test_links_across_lists_count_for_both_vectors(spark):
         assert {r.vec_id: r.n_links for r in found} == dict(enumerate(want.tolist()))
 
 
+def test_vectors_of_each_length_link_among_themselves(spark):
+    rows = [(i, v[:5] if v and i % 3 == 0 else v, k) for i, v, k in _vectors()]
+    rows += [(len(rows) + i, [1.0, 2.0, 2.0], 1) for i in range(2)]
+    want = _expected(rows)
+    for fit_rows in (20_000, 3):
+        found = linked_vectors(spark.createDataFrame(rows, SHAPE), fit_rows=fit_rows).collect()
+        assert {r.vec_id: (r.n_links, r.component_id) for r in found} == want
+
+
 def test_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], SHAPE)).count() == 0

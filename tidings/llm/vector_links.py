@@ -9,13 +9,14 @@ remains is compared by cosine in double precision. Of two linked vectors in diff
 at least one lies within half the linking distance of the border between them. If only one
 searches the other's list, the link counts for both there.
 
-Centres and codes are fitted on a bounded sample (``fit_rows``); every vector is indexed.
+Centres and codes are fitted on a bounded sample (``fit_rows``), apart for each length of
+vectors; every vector is indexed. A length too rare for the sample has a single list.
 Lists are dealt in blocks to tasks, so a long list is no single task, and equal vectors are
 searched once. A task gives back counts and a spanning star of its links, not pairs.
 
-Defined cases: vectors that are null, all zero, not of the table's usual length or hold a
-null or non-finite component, and rows without a label or an id, link with nothing. Further
-columns are ignored.
+Defined cases: vectors that are null, all zero or hold a null or non-finite component, and
+rows without a label or an id, link with nothing. Vectors link only with those of their own
+length. Further columns are ignored.
 """
 
 from __future__ import annotations
@@ -91,10 +92,26 @@ def _matrix(column) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _fitted(vectors: DataFrame, total: int, fit_rows: int) -> VectorIndex:
+def _by_length(rows: pa.RecordBatch):
+    """Yield each length of vectors and the rows that have it."""
+    lengths = rows.column("vector").value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        yield int(length), rows.filter(pa.array(lengths == length))
+
+
+def _fitted(vectors: DataFrame, total: int, fit_rows: int) -> dict[int, VectorIndex]:
+    """An index for each length of vectors in the sample."""
     rows = vectors.orderBy(F.xxhash64("vector"), "first").limit(fit_rows).select("vector").toArrow()
-    sample = _unit(_matrix(rows.column(0)))
-    return VectorIndex(sample, int(np.clip(np.sqrt(total) / 4, 1, min(2048, len(sample)))))
+    out = {}
+    for length, own in _by_length(rows.combine_chunks().to_batches()[0]):
+        sample = _unit(_matrix(own.column("vector")))
+        lists = np.sqrt(total * len(sample) / len(rows)) / 4
+        out[length] = VectorIndex(sample, int(np.clip(lists, 1, min(2048, len(sample)))))
+    return out
+
+
+def _index_for(fitted: dict[int, VectorIndex], length: int) -> VectorIndex:
+    return fitted.get(length) or VectorIndex(np.zeros((1, length)), 1)
 
 
 def _star(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -116,25 +133,26 @@ def _reach(cosine: float) -> float:
     return float(np.sqrt(2 - 2 * cosine)) + 1e-6
 
 
-def _searcher(index, cosine: float):
+def _searcher(fitted, cosine: float):
     reach = _reach(cosine)
 
     def search(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        at = key[1].as_py()
+        at = key[2].as_py()
         stored_rows = rows.column("stored").to_numpy()
         ids, copies = rows.column("first").to_numpy(), rows.column("copies").to_numpy()
         vectors = _unit(_matrix(rows.column("vector")))
+        index = _index_for(fitted.value, vectors.shape[1])
         home, lists = rows.column("home").to_numpy(), rows.column("searched").combine_chunks()
-        searches = np.zeros((len(ids), len(index.value.centres)), bool)
+        searches = np.zeros((len(ids), len(index.centres)), bool)
         searches[np.repeat(np.arange(len(ids)), lists.value_lengths().fill_null(0)), lists.flatten()] = True
         q, x = np.flatnonzero(~stored_rows), np.flatnonzero(stored_rows)
         counts, left, right = np.zeros(len(ids), np.int64), [], []
         if len(q) and len(x):
-            codes, error = index.value.encode(vectors[x], at)
+            codes, error = index.encode(vectors[x], at)
             step = max(1, _PAIRS_AT_A_TIME // len(x))
             for start in range(0, len(q), step):
                 part = q[start: start + step]
-                i, j = np.nonzero(index.value.distances(vectors[part], codes, at) <= reach + error)
+                i, j = np.nonzero(index.distances(vectors[part], codes, at) <= reach + error)
                 i, j = part[i], x[j]
                 near = (np.einsum("ij,ij->i", vectors[i], vectors[j]) >= cosine) & (ids[i] != ids[j])
                 i, j = i[near], j[near]
@@ -163,14 +181,12 @@ def linked_vectors(embeddings: DataFrame, *, vec_id: str = "vec_id", vector: str
     named = embeddings.select(F.col(vec_id).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     sound = named.where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.expr(
         "exists(vector, x -> x != 0) and forall(vector, x -> x is not null and abs(x) < double('infinity'))"))
-    usual = sound.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    sound = sound.where(F.size("vector") == (usual["size"] if usual else 0))
     unique = stored(sound.groupBy("label", "vector").agg(
         F.min("id").alias("first"), F.count_distinct("id").alias("copies")), "vectors")
     total = unique.count()
     if total:
-        index = embeddings.sparkSession.sparkContext.broadcast(_fitted(unique, total, fit_rows))
-        links = _links(unique, index, cosine, margin, block)
+        fitted = embeddings.sparkSession.sparkContext.broadcast(_fitted(unique, total, fit_rows))
+        links = _links(unique, fitted, cosine, margin, block)
     else:
         links = unique.selectExpr("first", "copies as n", "first as root")
     counts = links.groupBy("first").agg(F.sum("n").alias("n"))
@@ -184,12 +200,12 @@ def linked_vectors(embeddings: DataFrame, *, vec_id: str = "vec_id", vector: str
                     F.coalesce("component_id", "id").alias("component_id")))
 
 
-def _links(unique: DataFrame, index, cosine: float, margin: float, block: int) -> DataFrame:
+def _links(unique: DataFrame, fitted, cosine: float, margin: float, block: int) -> DataFrame:
     """Counts and spanning stars (first, n, root) of the links that each pair of blocks holds."""
 
     def place(batches):
-        for batch in batches:
-            own, probes = index.value.lists(_unit(_matrix(batch.column("vector"))), margin)
+        for length, batch in (part for batch in batches for part in _by_length(batch)):
+            own, probes = _index_for(fitted.value, length).lists(_unit(_matrix(batch.column("vector"))), margin)
             rows, at = np.nonzero(probes)
             take = np.concatenate([np.arange(len(own)), rows])
             is_stored = np.arange(len(take)) < len(own)
@@ -197,21 +213,22 @@ def _links(unique: DataFrame, index, cosine: float, margin: float, block: int) -
             ends = np.concatenate([[0], np.cumsum(probes.sum(axis=1))])
             searched = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(at, pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [*out.columns, pa.array(np.concatenate([own, at]), pa.int32()), pa.array(is_stored), pa.array(own[take], pa.int32()),
-                 searched.take(pa.array(take, mask=~is_stored))], [*out.schema.names, "list", "stored", "home", "searched"])
+                [*out.columns, pa.array(np.full(len(take), length), pa.int32()), pa.array(np.concatenate([own, at]), pa.int32()),
+                 pa.array(is_stored), pa.array(own[take], pa.int32()), searched.take(pa.array(take, mask=~is_stored))],
+                [*out.schema.names, "length", "list", "stored", "home", "searched"])
 
     shape = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in unique.schema),
-                       "list int, stored boolean, home int, searched array<int>"])
+                       "length int, list int, stored boolean, home int, searched array<int>"])
     placed = stored(unique.mapInArrow(place, shape), "lists")
-    sizes = placed.groupBy("label", "list").agg(*[
+    sizes = placed.groupBy("label", "length", "list").agg(*[
         F.ceil(F.count_if(side) / block).alias(name) for side, name in
         ((F.col("stored"), "stored_blocks"), (~F.col("stored"), "query_blocks"))]).where("stored_blocks > 0")
     own = F.when(F.col("stored"), F.col("stored_blocks")).otherwise(F.col("query_blocks"))
     others = F.when(F.col("stored"), F.col("query_blocks")).otherwise(F.col("stored_blocks"))
-    dealt = (placed.join(sizes, ["label", "list"]).withColumn("mine", F.pmod(F.xxhash64("first"), own))
+    dealt = (placed.join(sizes, ["label", "length", "list"]).withColumn("mine", F.pmod(F.xxhash64("first"), own))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
              .withColumn("row_block", F.when(F.col("stored"), F.col("mine")).otherwise(F.col("other")))
              .withColumn("query_block", F.when(F.col("stored"), F.col("other")).otherwise(F.col("mine"))))
-    groups = dealt.select("label", "list", "row_block", "query_block", "first", "copies", "vector", "stored",
-                          "home", "searched").groupBy("label", "list", "row_block", "query_block")
-    return stored(groups.applyInArrow(_searcher(index, cosine), "first long, n long, root long"), "links")
+    groups = dealt.select("label", "length", "list", "row_block", "query_block", "first", "copies", "vector", "stored",
+                          "home", "searched").groupBy("label", "length", "list", "row_block", "query_block")
+    return stored(groups.applyInArrow(_searcher(fitted, cosine), "first long, n long, root long"), "links")
