@@ -16,6 +16,7 @@ from tidings.llm.passages import remove_repeated_passages
 from tidings.llm.quality import fit_quality, score_quality
 from tidings.llm.samples import in_training_part
 from tidings.llm.secrets import BASE_RULES, secret_spans
+from tidings.llm.source_mix import mix_sources
 from tidings.llm.vector_links import linked_vectors
 
 
@@ -93,3 +94,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page and its length."""
     pages = table(spark, folder, "pages")
     return pages.select("page_id", "url", main_text(pages).alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes of each document, by weights of the sources."""
+    return mix_sources(table(spark, folder, "documents"))
