@@ -41,3 +41,19 @@ def write_text(spark: SparkSession, uri: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, uri: str) -> str:
+    """Read a small text file."""
+    fs, path = _fs_and_path(spark, uri)
+    stream = fs.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def delete_own(spark: SparkSession, uri: str) -> None:
+    """Delete a folder that the caller has made in this run."""
+    fs, path = _fs_and_path(spark, uri)
+    fs.delete(path, True)

@@ -47,11 +47,14 @@ def read_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_month(spark: SparkSession, root: str, month: Month) -> DataFrame:
-    """Read one stored month with ``year`` and ``month``; a missing month is an error."""
+    """Read one stored month with ``year`` and ``month``; a missing month is an error.
+
+    Files of one month may have different columns; a column that some lack is null there.
+    """
     path = month_path(root, month)
     if not fs.exists(spark, path):
         raise PeriodNotFound(f"month {month} is not stored under {root}")
-    df = spark.read.option("basePath", root).parquet(path)
+    df = spark.read.option("basePath", root).option("mergeSchema", True).parquet(path)
     return _typed_periods(df, ("year", "month"))
 
 
