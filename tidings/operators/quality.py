@@ -108,6 +108,25 @@ def check_not_null(df: DataFrame, columns: Sequence[str] = CRITICAL_COLUMNS) ->
     return _rows(df, not_null_entries(df, columns))
 
 
+def schema_faults(df: DataFrame, required: Sequence[str] = CLEANED_REQUIRED,
+                  types: Mapping[str, str] = CLEANED_TYPES) -> list[str]:
+    """What is wrong with the columns themselves: missing ones and ones of another kind. Reads no rows."""
+    kinds = {"timestamp": _TIMESTAMP, "numeric": _NUMERIC, "text": (T.StringType,)}
+    found = {f.name: f.dataType for f in df.schema.fields}
+    return ([f"{name} is missing" for name in required if name not in found]
+            + [f"{name} is {found[name].simpleString()}, not {kind}" for name, kind in types.items()
+               if name in found and not isinstance(found[name], kinds[kind])])
+
+
+def failed_columns(not_null: Sequence[str] = ("language", "source_name"),
+                   score: str = "sentiment_score", lo: float = -1.0, hi: float = 1.0) -> Column:
+    """Names of a row's columns that fail: nulls where there may be none, and a score outside [lo, hi]."""
+    value = F.col(score)
+    bad_score = value.isNotNull() & (F.isnan(value) | (value < lo) | (value > hi))
+    faults = [F.when(F.col(c).isNull(), F.lit(c)) for c in not_null] + [F.when(bad_score, F.lit(score))]
+    return F.array_compact(F.array(*faults))
+
+
 @dataclass
 class SuiteResult:
     """All check rows and the overall verdict."""

@@ -19,34 +19,35 @@ class StreamOwnedZone(ValueError):
     """A zone that a stream writes can't take batch writes: readers trust the stream's log of files."""
 
 
-def _refuse_stream_zone(spark: SparkSession, root: str) -> None:
+def refuse_stream_zone(spark: SparkSession, root: str) -> None:
+    """Raise :class:`StreamOwnedZone` when a stream writes this zone."""
     if fs.exists(spark, f"{root.rstrip('/')}/_spark_metadata"):
         raise StreamOwnedZone(f"{root} is written by a stream; rows that a batch job adds there would stay invisible")
 
 
-def _padded_months(df: DataFrame) -> DataFrame:
+def padded_months(df: DataFrame) -> DataFrame:
     # Two-digit month folders (month=07); partition discovery reads them back as integers.
     return df.withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0"))
 
 
 def append_months(df: DataFrame, root: str) -> None:
     """Append each row to its ``year=YYYY/month=MM`` folder."""
-    _refuse_stream_zone(df.sparkSession, root)
-    (_padded_months(df).hint("rebalance", "year", "month")
+    refuse_stream_zone(df.sparkSession, root)
+    (padded_months(df).hint("rebalance", "year", "month")
      .write.mode("append").partitionBy("year", "month").parquet(root))
 
 
 def overwrite_months(df: DataFrame, root: str) -> None:
     """Replace exactly the months present in ``df``; every other month is untouched."""
-    _refuse_stream_zone(df.sparkSession, root)
-    (_padded_months(df).hint("rebalance", "year", "month")
+    refuse_stream_zone(df.sparkSession, root)
+    (padded_months(df).hint("rebalance", "year", "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(root))
 
 
 def replace_month(df: DataFrame, root: str, month: Month) -> None:
     """Replace one named month with ``df``'s rows, also when there are none."""
-    _refuse_stream_zone(df.sparkSession, root)
+    refuse_stream_zone(df.sparkSession, root)
     body = df.drop("year", "month")
     body.write.mode("overwrite").parquet(month_path(root, month))
 
