@@ -193,20 +193,20 @@ def test_csv_round_trip_keeps_awkward_text(spark, work):
 
 
 def test_json_lines_quarantine(spark):
-    # Landing lines made up for this test: good, nested source, truncated, empty, array, trailing junk.
-    lines = [
+    # Landing lines made up for this test, several of them deliberately broken.
+    good = [
         '{"publishedAt": "2020-01-01T00:00:00Z", "title": "A", "source-name": "S"}',
-        '{"published_at": "2020-01-02T00:00:00Z", "title": "B", "source": {"id": "n", "name": "Nest"}}',
-        '{"publishedAt": "2020-01-03T00:00:00Z", "title": "C"',
-        '',
-        '[{"title": "D"}, {"title": "E"}]',
-        '{"publishedAt": "2020-01-04T00:00:00Z", "title": "F"} junk',
-        '{"publishedAt": "2020-01-05T00:00:00Z", "title": "caf\\u00e9", "tags": ["x"], "paywalled": true}',
-    ]
-    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "line_id long, line string")
+        '\t{"published_at": "2020-01-02T00:00:00Z", "title": "B", "source-name": null, "source": {"id": "n", "name": "Nest"}} \r',
+        '{"publishedAt": "2020-01-05T00:00:00Z", "title": "caf\\u00e9", "tags": ["x"], "paywalled": "yes"}']
+    bad = [('{"publishedAt": "2020-01-03T00:00:00Z", "title": "C"', "malformed"), ("", "empty"), (" \t", "empty"), (None, "empty"),
+           ('[{"title": "D"}, {"title": "E"}]', "array"), ('{"title": "F"} junk', "trailing_text"), ('{"title": "G"} {"title": "H"}', "trailing_text"),
+           ('{"title": "G"}, {"title": "H"}', "trailing_text"), ("17", "not_object"), ("nonsense", "malformed"), ('{"title": {"a": }', "malformed")]
+    df = spark.createDataFrame(list(enumerate(good + [line for line, _ in bad])), "line_id long, line string")
     records, quarantine = parse_json_lines(df)
-    good = {r.line_id: r for r in records.collect()}
-    assert sorted(good) == [0, 1, 6]
-    assert good[1]["source-name"] == "Nest" and good[6]["title"] == "café"
-    reasons = {r.line_id: r.reason for r in quarantine.collect()}
-    assert reasons == {2: "trailing_text", 3: "empty", 4: "array", 5: "trailing_text"}
+    found = {r.line_id: r for r in records.collect()}
+    assert sorted(found) == [0, 1, 2]
+    assert found[1]["source-name"] == "Nest" and found[1]["source-id"] == "n" and found[2]["title"] == "café"
+    assert [r.reason for r in quarantine.orderBy("line_id").collect()] == [reason for _, reason in bad]
+    timed, refused = parse_json_lines(df, time_column="publishedAt")
+    assert [r.line_id for r in timed.orderBy("line_id").collect()] == [0, 2]
+    assert {r.line_id for r in refused.collect() if r.reason == "unreadable_time"} == {1}

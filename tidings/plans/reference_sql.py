@@ -131,3 +131,33 @@ PARTITION_LABELS = f"""WITH {RAW}
 SELECT url, published_ts, year, month, year * 100 + month AS month_key,
        printf('year=%d/month=%02d', year, month) AS month_dir FROM raw"""
 
+
+CURRENT_ARTICLES = f"""WITH {PARSED}
+SELECT url, published_at, title, en_title, description, en_description, content, language, source_id, source_name, author,
+       country, category, collected_at, file_name, landed_at, published_ts
+FROM parsed WHERE published_ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY collected_at DESC, landed_at DESC, published_at DESC NULLS LAST,
+  title DESC NULLS LAST, en_title DESC NULLS LAST, description DESC NULLS LAST, en_description DESC NULLS LAST,
+  content DESC NULLS LAST, language DESC NULLS LAST, source_id DESC NULLS LAST, source_name DESC NULLS LAST,
+  author DESC NULLS LAST, country DESC NULLS LAST, category DESC NULLS LAST, file_name DESC NULLS LAST) = 1"""
+
+GATED_MONTHS = f"""WITH {PARSED}, judged AS (
+  SELECT CAST(year(published_ts) AS INTEGER) AS year, CAST(month(published_ts) AS INTEGER) AS month,
+         CASE WHEN published_ts IS NULL THEN 'rejected' WHEN {CLEAN_HEADLINE} = '' THEN 'empty'
+              WHEN language IS NULL OR source_name IS NULL THEN 'quarantined' ELSE 'published' END AS fate FROM parsed)
+SELECT year, month, count(*) AS landed_rows, count(*) FILTER (fate = 'rejected') AS rejected_rows,
+       count(*) FILTER (fate = 'empty') AS empty_rows, count(*) FILTER (fate = 'quarantined') AS quarantined_rows,
+       count(*) FILTER (fate = 'published') AS published_rows FROM judged GROUP BY ALL"""
+
+QUARTERS_WITHOUT_OUTLET = f"""SELECT * FROM ({LANGUAGE_SOURCE_QUARTERS})
+WHERE source_name IS NULL OR lower(trim(source_name)) <> 'meridian wire'"""
+
+QUARTER_CHANGES = f"""WITH curated AS (SELECT *, year * 4 + quarter AS q FROM ({LANGUAGE_SOURCE_QUARTERS})),
+wanted AS (SELECT q, language, source_name FROM curated
+           UNION SELECT q + 1, language, source_name FROM curated WHERE q < (SELECT max(q) FROM curated))
+SELECT CAST((w.q - 1) // 4 AS INTEGER) AS year, CAST((w.q - 1) % 4 + 1 AS INTEGER) AS quarter, w.language, w.source_name,
+       coalesce(a.article_count, 0) AS article_count, coalesce(b.article_count, 0) AS previous_count,
+       coalesce(a.article_count, 0) / b.article_count - 1 AS growth, a.avg_sentiment, b.avg_sentiment AS previous_sentiment
+FROM wanted w
+LEFT JOIN curated a ON a.q = w.q AND a.language IS NOT DISTINCT FROM w.language AND a.source_name IS NOT DISTINCT FROM w.source_name
+LEFT JOIN curated b ON b.q = w.q - 1 AND b.language IS NOT DISTINCT FROM w.language AND b.source_name IS NOT DISTINCT FROM w.source_name"""

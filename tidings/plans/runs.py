@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from tidings.functions.periods import Month, Quarter, month_dir, month_key, quarter_months
 from tidings.functions.text import choose_headline, normalize_headline
 from tidings.functions.timestamps import parse_iso_z, parse_published, parse_time_field, pick_time_column
-from tidings.operators import audits, quality, stats
+from tidings.operators import audits, quality, stats, trends
 from tidings.operators.prepare import clean_articles, parse_articles
 from tidings.plans import batch
+from tidings.plans.checked import checked_backfill
 from tidings.plans.csv_flow import csv_quarter_to_curated
+from tidings.plans.current import merge_articles, read_current
+from tidings.plans.feeds import Feed, curate_feeds
 from tidings.plans.ingest import ingest_csv_month, ingest_json
+from tidings.plans.withdraw import withdraw_outlet
 from tidings.session import new_work_dir, use_utc
 from tidings.sources import sinks, zones
 from tidings.sources.landing import parse_json_lines
@@ -212,13 +216,13 @@ def json_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
     Lines holding one JSON object are parsed (nested ``source`` filling the outlet),
     appended to a raw zone by publication month, and reported per month; every other
-    line is kept in the quarantine with why it was refused.
+    line, and every record whose time can't be read, is kept in the quarantine with why
+    it was refused. So stored rows and refused lines add up to the lines.
     """
     z = Zones(spark, "json-lines")
-    records, quarantine = parse_json_lines(table(spark, folder, "landing_lines"))
+    records, quarantine = parse_json_lines(table(spark, folder, "landing_lines"), time_column="publishedAt")
     report = ingest_json(spark, records, z.raw)
-    print(f"json lines: time column {report.time_column}, {report.rows_in} records, "
-          f"{report.rejected} unreadable times, {report.written} written")
+    print(f"json lines: time column {report.time_column}, {report.written} written")
     return quarantine.select("line_id", "file_name", "line_no", "reason")
 
 
@@ -486,3 +490,60 @@ def csv_quarter(spark: SparkSession, folder: str, year=2021, quarter=2) -> DataF
     out = csv_quarter_to_curated(spark, table(spark, folder, "news_csv"), z.raw, z.cleaned,
                                  z.curated, Quarter(year, quarter))
     return out.select(*CURATED_COLUMNS)
+
+
+# Upkeep of stored tables
+
+
+def current_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the articles into a table of current versions, one landing year after the other."""
+    root = f"{new_work_dir(spark, 'current')}/articles"
+    articles = _articles(spark, folder)
+    years = [r["year"] for r in articles.select(F.year("landed_at").alias("year")).distinct().orderBy("year").collect()]
+    for year in years:
+        merge_articles(spark, articles.where(F.year("landed_at") == year), root)
+    return read_current(spark, root).select(*NEWS_COLUMNS, "published_ts")
+
+
+def gated_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every month through the quality gate; what became of each month's rows."""
+    z = Zones(spark, "gated")
+    return checked_backfill(spark, _articles(spark, folder), z.raw, z.cleaned, z.curated, f"{z.base}/quarantine")
+
+
+def outlet_withdrawn(spark: SparkSession, folder: str, outlet: str = "Meridian Wire") -> DataFrame:
+    """Build all zones, withdraw one outlet from them, and return the curated zone."""
+    z = _built_zones(spark, folder, "withdraw")
+    done = withdraw_outlet(spark, outlet, z.raw, z.cleaned, z.curated)
+    print(f"withdrawn rows: {done.removed}; quarters rolled up again: {len(done.quarters)}")
+    return _curated_zone(spark, z.curated)
+
+
+def feeds_curated(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring all four landing feeds into one set of zones; quarterly statistics over all of them."""
+    z = Zones(spark, "feeds")
+    lines, refused = parse_json_lines(table(spark, folder, "landing_lines"))
+    csv = table(spark, folder, "news_csv")
+    wire = table(spark, folder, "wire_items")
+    reports = curate_feeds(spark, [
+        Feed("json", _articles(spark, folder), parse_published(F.col("published_at"))),
+        Feed("json lines", lines, parse_published(F.col("publishedAt"))),
+        Feed("csv", csv, parse_iso_z(F.col("published_at")), {"source": "source_name"}),
+        Feed("wire", wire, parse_time_field(wire, "pubdate")),
+    ], z.raw, z.cleaned, z.curated)
+    print(f"rejected records per feed: {reports}; refused lines: {refused.count()}")
+    return _curated_zone(spark, z.curated)
+
+
+# Trends
+
+
+def word_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline words whose share of a language's articles rose most from one month to the next."""
+    return trends.rising_words(_cleaned(spark, folder))
+
+
+def quarter_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each outlet's curated quarter beside the quarter before."""
+    z = _built_zones(spark, folder, "changes")
+    return trends.quarter_changes(_curated_zone(spark, z.curated))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_COLUMN = "_corrupt_record"
+from tidings.functions.timestamps import parse_published
 
 # Column layout of CSV landing files; every column is text.
 CSV_COLUMNS = ("id", "title", "headline", "source", "language", "published_at",
@@ -71,38 +71,33 @@ FEED_RECORD_SCHEMA = T.StructType([
 ])
 
 
-def parse_json_lines(lines: DataFrame, text: str = "line",
-                     schema: T.StructType = FEED_RECORD_SCHEMA) -> tuple[DataFrame, DataFrame]:
+def parse_json_lines(lines: DataFrame, text: str = "line", schema: T.StructType = FEED_RECORD_SCHEMA,
+                     time_column: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split raw JSON Lines text into parsed records and a quarantine of bad lines.
 
-    A line is accepted when it holds exactly one JSON object that parses in full against
-    the schema. Empty lines, truncated objects, arrays and objects followed by junk are
-    quarantined with a reason, never dropped silently. Nested ``source {id, name}`` fills
-    ``source-name`` and ``source-id`` when those keys are absent. Returns
+    A line is accepted when it is exactly one JSON object, white space around it aside. Other
+    lines are quarantined with a reason, never dropped silently: ``empty``, ``array``,
+    ``not_object`` (another JSON value), ``trailing_text`` (something follows the first value)
+    or ``malformed`` (truncated, for instance). With ``time_column`` records whose publication
+    time can't be read are quarantined too, as ``unreadable_time``. Nested ``source {id, name}``
+    fills ``source-name`` and ``source-id`` when those keys are absent or null. Returns
     ``(records, quarantine)``; both keep the other columns of ``lines``.
     """
-    raw = F.col(text)
-    trimmed = F.trim(raw)
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    parsed = F.from_json(raw, with_corrupt, {"mode": "PERMISSIVE",
-                                             "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    reason = (F.when(trimmed == F.lit(""), F.lit("empty"))
-              .when(trimmed.startswith("["), F.lit("array"))
-              .when(~trimmed.startswith("{"), F.lit("not_object"))
-              .when(~trimmed.endswith("}"), F.lit("trailing_text"))
-              .when(F.col("_rec").isNull() | F.col(f"_rec.{CORRUPT_COLUMN}").isNotNull(),
-                    F.lit("malformed")))
-    staged = lines.withColumn("_rec", parsed).withColumn("reason", reason)
-    others = [c for c in lines.columns]
-    records = staged.where(F.col("reason").isNull())
-    fields = [F.col(f"_rec.`{f.name}`").alias(f.name) for f in schema.fields
-              if f.name not in ("source-name", "source-id", "source")]
-    records = records.select(
-        *[F.col(f"`{c}`") for c in others if c != text],
-        *fields,
-        F.coalesce(F.col("_rec.`source-name`"), F.col("_rec.source.name")).alias("source-name"),
-        F.coalesce(F.col("_rec.`source-id`"), F.col("_rec.source.id")).alias("source-id"),
-    )
-    quarantine = staged.where(F.col("reason").isNotNull()).select(
-        *[F.col(f"`{c}`") for c in others], "reason")
-    return records, quarantine
+    value = F.try_parse_json(F.col(text))
+    # As the only element of an array, a line can't hide a second value behind its first.
+    alone = F.size(F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))), "$", "array<variant>")) == 1
+    kind = F.schema_of_variant(value)
+    reason = (F.when(F.coalesce(F.regexp_replace(text, r"\s+", ""), F.lit("")) == "", F.lit("empty"))
+              .when(kind.isNull(), F.lit("malformed"))
+              .when(~F.coalesce(alone, F.lit(False)), F.lit("trailing_text"))
+              .when(kind.startswith("ARRAY"), F.lit("array"))
+              .when(~kind.startswith("OBJECT"), F.lit("not_object")))
+    if time_column is not None:
+        reason = F.coalesce(reason, F.when(parse_published(F.col(f"_rec.`{time_column}`")).isNull(), F.lit("unreadable_time")))
+    staged = lines.withColumn("_rec", F.from_json(F.col(text), schema)).withColumn("reason", reason)
+    others = [F.col(f"`{c}`") for c in lines.columns if c != text]
+    nested = {"source-name": "name", "source-id": "id"}
+    fields = [F.col(f"_rec.`{f.name}`").alias(f.name) for f in schema.fields if f.name not in (*nested, "source")]
+    outlet = [F.coalesce(F.col(f"_rec.`{c}`"), F.col(f"_rec.source.{part}")).alias(c) for c, part in nested.items()]
+    records = staged.where(F.col("reason").isNull()).select(*others, *fields, *outlet)
+    return records, staged.where(F.col("reason").isNotNull()).select(*[F.col(f"`{c}`") for c in lines.columns], "reason")
