@@ -17,11 +17,13 @@ from tidings.functions.text import choose_headline, normalize_headline
 from tidings.functions.timestamps import parse_iso_z, parse_published, parse_time_field, pick_time_column
 from tidings.operators import audits, quality, stats, trends
 from tidings.operators.prepare import clean_articles, parse_articles
+from tidings.operators.topics import learn_topics, topic_coverage
 from tidings.plans import batch
 from tidings.plans.checked import checked_backfill
 from tidings.plans.csv_flow import csv_quarter_to_curated
 from tidings.plans.current import merge_articles, read_current
 from tidings.plans.feeds import Feed, curate_feeds
+from tidings.plans.growth import collection_growth, summarise_landings
 from tidings.plans.ingest import ingest_csv_month, ingest_json
 from tidings.plans.withdraw import withdraw_outlet
 from tidings.session import new_work_dir, use_utc
@@ -547,3 +549,16 @@ def quarter_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each outlet's curated quarter beside the quarter before."""
     z = _built_zones(spark, folder, "changes")
     return trends.quarter_changes(_curated_zone(spark, z.curated))
+
+
+def headline_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Topics learned from the cleaned headlines, and each language's coverage of them by quarter."""
+    cleaned = _cleaned(spark, folder)
+    return topic_coverage(cleaned, learn_topics(cleaned))
+
+
+def collection_growth_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum up every landing month, then estimate from the summaries how the collection grew."""
+    root = f"{new_work_dir(spark, 'growth')}/summaries"
+    summarise_landings(spark, _articles(spark, folder), root)
+    return collection_growth(spark, root)
