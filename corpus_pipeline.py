@@ -3,6 +3,11 @@
 Each stage takes (spark, docs, folder) and returns a DataFrame; ``run`` writes it as Parquet
 and reads it back as the next stage's documents. All but the last keep the columns of the
 documents. The folder also holds the tables ``labels`` and ``benchmark``.
+
+Defined cases: a null text is empty; it is judged like any other by the quality model, is no copy
+of anything, is never contaminated, holds no secrets, and is packed as its end token alone.
+Repeated rows are judged alike and stay repeated unless they are near copies of each other. An
+empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -47,8 +52,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 4096 tokens."""
-    return pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    """Tokenise the documents and pack them into sequences of 4096 tokens.
+
+    ``ids`` holds the tokens of each piece. Those of a sequence, by ``offset``, are one row of training data.
+    """
+    return pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True))
 
 
 STAGES = [

@@ -209,8 +209,15 @@ def plan_places(counts: dict[int, int], capacity: int) -> list[tuple[int, int, i
 
 
 def pack(pieces: DataFrame, capacity: int = 4096, *, length: str = "length") -> DataFrame:
-    """Return the pieces with sequence_id and offset; sequences are gapless from 0."""
-    parts = F.pmod(F.xxhash64(*[c for c in pieces.columns if c != "ids"]), F.lit(64))
+    """Return the pieces with sequence_id and offset; sequences are gapless from 0.
+
+    Pieces that carry their token ids are packed without them, and get them back at the end.
+    """
+    if "ids" in pieces.columns:
+        whole = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()), "tokens")
+        placed = pack(whole.drop("ids"), capacity, length=length)
+        return whole.select("_piece", "ids").join(placed, "_piece").select(*pieces.columns, "sequence_id", "offset")
+    parts = F.pmod(F.xxhash64(*pieces.columns), F.lit(64))
     dealt = stored(pieces.select(F.struct("*").alias("row"), F.col(length).alias("size"), parts.alias("part")), "pieces")
     counts = dealt.groupBy("size", "part").count()
     before = counts.withColumn("before", F.coalesce(

@@ -17,10 +17,16 @@ def labelled_texts(texts: DataFrame, labels: DataFrame, per_label: int, longest:
 
     ``texts`` has (id, text), ``labels`` has (id, label). Only whole texts of at most
     ``longest`` characters are learned from. The result is bounded, so it fits the driver.
+
+    The first rows of a label lie below a hash that its count of rows tells, with room to spare.
+    So only a few times ``per_label`` rows are sorted, however many a label has.
     """
-    order = W.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = (labels.dropna().withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
-              .select("id", "label"))
+    known = labels.dropna().withColumn("hash", F.xxhash64("id"))
+    counts = known.groupBy("label").agg(F.count("*").alias("rows"))
+    below = (F.lit(2.0**64) * F.least(F.lit(1.0), F.lit(2.0 * per_label + 100) / F.col("rows")) - 2.0**63)
+    near = known.join(counts, "label").where(F.col("hash").cast("double") <= below)
+    order = W.partitionBy("label").orderBy("hash", "id")
+    chosen = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).select("id", "label")
     rows = texts.where(F.char_length("text") <= longest).join(F.broadcast(chosen), "id").select("id", "text", "label")
     rows = sorted(rows.collect(), key=lambda r: (r["id"], r["text"], str(r["label"])))
     return [r["text"] for r in rows], [r["label"] for r in rows]
