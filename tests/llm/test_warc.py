@@ -1,4 +1,5 @@
 import gzip
+import zlib
 
 from tidings.llm.warc import derive_records, digest, read_record, write_record
 
@@ -47,5 +48,15 @@ def test_every_member_of_a_gzip_body_is_read(spark):
     assert {r.refers_to: r.text for r in out} == dict.fromkeys(bodies, "one two three")
 
 
+def test_encodings(spark):
+    plain, raw = "Café ".encode() * 30, zlib.compressobj(wbits=-15)
+    bodies = {"<raw>": ("deflate", raw.compress(plain) + raw.flush()), "<zlib>": ("deflate", zlib.compress(plain)), "<twice>": ("deflate, gzip", gzip.compress(zlib.compress(plain))),
+              "<decoded>": ("gzip", plain), "<none>": ("identity", plain), "<br>": ("br", b"\x1b\x2c\x00\xf8\x8d")}
+    rows = [(_response(name, f"HTTP/1.1 200 OK\r\nContent-Encoding: {encoding}\r\nContent-Type: text/plain", body),) for name, (encoding, body) in bodies.items()]
+    out = derive_records(spark.createDataFrame(rows, "record binary")).collect()
+    assert {r.refers_to for r in out if r.warc_type == "metadata"} == set(bodies)
+    assert {r.refers_to: r.text for r in out if r.warc_type == "conversion"} == dict.fromkeys(set(bodies) - {"<br>"}, plain.decode())
+
+
 def test_empty_table(spark):
     assert derive_records(spark.createDataFrame([], "record binary")).count() == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import takewhile
 
 #: Elements that run inside a line of text, and those that have no content.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby rb rt rp s samp "
@@ -19,6 +20,8 @@ _KEEPS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+)["']?>?|<[!?][^>]*>?|[^<]+|<""", re.S)
 _ATTRIBUTE = re.compile(r"""(?:class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: What follows these in a name tells an element's state, such as has-sidebar, and not what it is.
+_STATES = frozenset("has have with without no not is are hide show".split())
 
 
 @dataclass
@@ -39,6 +42,16 @@ class Page:
     blocks: list[tuple[int, str]]
 
 
+def _names(attributes: str) -> list[str]:
+    """The words in an element's classes, id and labels, up to a word that begins a state."""
+    names = []
+    for value in _ATTRIBUTE.finditer(attributes):
+        for token in (value[1] or value[2] or value[3] or "").split():
+            words = [word.lower() for word in _NAME.findall(token)]
+            names += takewhile(lambda word: word not in _STATES, words)
+    return names
+
+
 def parse_page(html: str) -> Page:
     """Read a page, however broken. White space within a block becomes one space; empty blocks are left out."""
     nodes, blocks = [Node("html", -1)], []
@@ -98,8 +111,7 @@ def parse_page(html: str) -> Page:
                 if stack[place][0] in ended:
                     del stack[place:]
                     break
-            names = [n.lower() for m in _ATTRIBUTE.finditer(token[3]) for n in _NAME.findall(m[1] or m[2] or m[3] or "")]
-            nodes.append(Node(tag, stack[-1][1], names, len(stack)))
+            nodes.append(Node(tag, stack[-1][1], _names(token[3]), len(stack)))
             stack.append((tag, len(nodes) - 1))
     flush()
     return Page(nodes, blocks)

@@ -32,6 +32,15 @@ def _open(rng: random.Random, tag: str, names: str, named: float) -> tuple[str,
     return f'<{tag} {rng.choice(["class", "class", "id"])}="{"-".join(own)}">' if own else f"<{tag}>", f"</{tag}>"
 
 
+def _layout(rng: random.Random, start: str) -> str:
+    """Some elements around an article are also named after what stands beside it, such as sidebar-right."""
+    if rng.random() < 0.85:
+        return start
+    beside = rng.choice(rng.choice([names for _, names in PARTS.values()]).split())
+    name = rng.choice([f"{beside}-{rng.choice(['left', 'right', 'page', 'layout'])}", f"{rng.choice(['layout', 'page', 'single'])}-{beside}"])
+    return start.replace('="', f'="{name} ', 1) if '="' in start else f'{start[:-1]} class="{name}">'
+
+
 def _around(rng: random.Random, part: str) -> str:
     start, end = _open(rng, *PARTS[part], 0.5)
     links = "".join(f'<li><a href="/x">{_say(rng, rng.randrange(1, 5))}</a></li>' for _ in range(rng.randrange(2, 9)))
@@ -66,7 +75,7 @@ def _article(rng: random.Random) -> str:
     start, end = _open(rng, *ARTICLE, 0.3)
     if rng.random() < 0.1:
         start, end = "<main>", "</main>"
-    return f"{start}{''.join(parts)}{end}"
+    return f"{_layout(rng, start)}{''.join(parts)}{end}"
 
 
 def training_page(rng: random.Random) -> str:
@@ -77,7 +86,12 @@ def training_page(rng: random.Random) -> str:
         before.append(_around(rng, "sidebar"))
     rng.shuffle(after)
     article = _article(rng) if rng.random() < 0.97 else ""
+    if rng.random() < 0.1:  # columns of a table, as old pages have them
+        links = rng.choice(["<br>", " | ", "<p>"]).join(f"<a href=/z>{_say(rng, rng.randrange(1, 4))}</a>" for _ in range(rng.randrange(2, 12)))
+        cells = [f"<td>{links}</td>", f"<td>{article}</td>"]
+        article = f"<table><tr>{''.join(cells if rng.random() < 0.7 else reversed(cells))}</tr></table>"
     body = "".join(before) + article + "".join(after)
     if rng.random() < 0.4:
-        body = f'<div class="{rng.choice(["wrapper", "container", "page", "site"])}">{body}</div>'
+        start = f'<div class="{rng.choice(["wrapper", "container", "page", "site", "content", "main", "post"])}">'
+        body = f"{_layout(rng, start)}{body}</div>"
     return f"<html><head><title>{_say(rng, 5)}</title></head><body>{body}</body></html>"

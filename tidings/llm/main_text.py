@@ -30,7 +30,7 @@ _PAGES_AT_A_TIME = 256
 class PageModel:
     """How likely each element of a page belongs to its main text."""
 
-    def __init__(self, pages: int = 1200, seed: int = 8):
+    def __init__(self, pages: int = 2000, seed: int = 8):
         rng = random.Random(seed)
         parsed = [parse_page(training_page(rng)) for _ in range(pages)]
         marks = [self._holds_main(page) for page in parsed]

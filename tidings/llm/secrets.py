@@ -48,6 +48,7 @@ RULES = BASE_RULES + TOKEN_RULES
 
 #: A query holds if every clause holds; a clause, if all trigrams of one of its sets occur.
 Query = list[list[frozenset[str]]]
+_LOT = 100  # secrets measured or replaced at a time
 _MOST_STRINGS = 64
 
 
@@ -141,7 +142,24 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
         return F.struct(end.alias("at"), F.when(x["tested"] >= rule.least, F.concat(done["spans"], F.array(span(start, end))))
                         .otherwise(done["spans"]).alias("spans"))
 
-    return F.when(F.regexp_like(text, F.lit(rule.pattern)), F.aggregate(sizes, nothing, add, lambda x: x["spans"]))
+    moved = lambda by: lambda s: span(s["start"] + by, s["end"] + by)
+    measured = _once(sizes, lambda known: F.transform(_in_lots(known), lambda lot: F.aggregate(lot, nothing, add)))
+    # Each lot is measured from its own start, and then moved by what the lots before it take.
+    whole = lambda done, lot: F.struct(
+        (done["at"] + lot["at"]).alias("at"), F.concat(done["lots"], F.array(F.transform(lot["spans"], moved(done["at"])))).alias("lots"))
+    none = F.struct(F.lit(0).cast("long").alias("at"), F.slice(F.array(nothing["spans"]), 1, 0).alias("lots"))
+    return F.when(F.regexp_like(text, F.lit(rule.pattern)), F.aggregate(measured, none, whole, lambda x: F.flatten(x["lots"])))
+
+
+def _once(value: Column, use) -> Column:
+    """Apply ``use`` to a value that is worked out once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_lots(values: Column) -> Column:
+    """An array cut into arrays of a hundred. Growing a long array, or text, one by one would copy it each time."""
+    lots = F.sequence(F.lit(0), F.greatest(F.floor((F.size(values) - 1) / _LOT), F.lit(0)).cast("int"))
+    return F.transform(lots, lambda i: F.slice(values, i * _LOT + 1, _LOT))
 
 
 def _scanned(documents: DataFrame, doc_id: str, text: str, rules: tuple[Rule, ...]) -> DataFrame:
@@ -165,15 +183,28 @@ def secret_spans(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "t
 def redact_secrets(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
                    rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Return the rows with every secret in the text replaced by its kind in square brackets."""
-    whole = F.col("row")[text]
-
-    def replace(done, s):
-        gap = F.substring(whole, (done["at"] + 1).cast("int"), F.greatest(s["start"] - done["at"], F.lit(0)).cast("int"))
-        mark = F.when(s["start"] >= done["at"], F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["text"], gap, mark).alias("text"))
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate("spans", start, replace, lambda x: F.concat(x["text"], F.substring(whole, (x["at"] + 1).cast("int"), F.lit(2**31 - 1))))
-    redacted = F.when(F.size("spans") > 0, clean).otherwise(whole)
+    zero = F.lit(0).cast("long")
+    cut = lambda value, start, end: F.substring(value, (start + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
+    last_end = lambda spans: F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), zero)
+
+    def redacted(known):
+        """A hundred spans at a time, with the text from the end of those before them to their own."""
+        spans, whole = known["spans"], known["text"]
+        starts = lambda i: last_end(F.slice(spans, 1, i * _LOT))
+        lots = F.transform(F.transform(_in_lots(spans), lambda own, i: F.struct(own.alias("spans"), starts(i).alias("start"), starts(i + 1).alias("end"))),
+                           lambda lot: F.struct(lot["spans"].alias("spans"), lot["start"].alias("start"), cut(whole, lot["start"], lot["end"]).alias("text")))
+        rest = F.substring(whole, (last_end(spans) + 1).cast("int"), F.lit(2**31 - 1))
+        return F.concat(F.array_join(F.transform(lots, replaced), ""), rest)
+
+    def replaced(lot):
+        def replace(done, s):
+            gap = cut(lot["text"], done["at"] - lot["start"], s["start"] - lot["start"])
+            mark = F.when(s["start"] >= done["at"], F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise("")
+            return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["text"], gap, mark).alias("text"))
+
+        return F.aggregate(lot["spans"], F.struct(lot["start"].alias("at"), F.lit("").alias("text")), replace, lambda x: x["text"])
+
+    known = F.struct("spans", F.col("row")[text].alias("text"))
+    clean = F.when(F.size("spans") > 0, _once(known, redacted)).otherwise(F.col("row")[text])
     return _scanned(documents, doc_id, text, rules).select(
-        *[(redacted if c == text else F.col("row")[c]).alias(c) for c in documents.columns])
+        *[(clean if c == text else F.col("row")[c]).alias(c) for c in documents.columns])

@@ -63,12 +63,12 @@ def write_record(headers: Headers, block: bytes) -> bytes:
     return b"WARC/1.1\r\n" + "".join(f"{n}: {v}\r\n" for n, v in lines).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def _inflated(body: bytes) -> bytes:
+def _inflated(body: bytes, wrapping: int = 47) -> bytes:
     """All members of a compressed body, joined; what follows them and is no member is left out."""
-    first = zlib.decompressobj(47)
+    first = zlib.decompressobj(wrapping)
     parts, rest = [first.decompress(body)], first.unused_data
     while rest := rest.lstrip(b"\0"):
-        member = zlib.decompressobj(47)
+        member = zlib.decompressobj(wrapping)
         try:
             parts.append(member.decompress(rest))
         except zlib.error:
@@ -77,8 +77,11 @@ def _inflated(body: bytes) -> bytes:
     return b"".join(parts)
 
 
-def _payload(headers: Headers, body: bytes) -> bytes:
-    """The body without its transfer and content encodings; what can't be decoded stays as it is."""
+def _payload(headers: Headers, body: bytes) -> bytes | None:
+    """The body without its transfer and content encodings; None if one of them can't be undone here.
+
+    Crawlers may store a body decoded and leave the header, so a body that isn't compressed stays as it is.
+    """
     if "chunked" in _value(headers, "Transfer-Encoding").lower():
         parts, at = [], 0
         while (line := re.compile(rb"([0-9A-Fa-f]+)[^\n]*\n").match(body, at)) and int(line[1], 16):
@@ -86,11 +89,15 @@ def _payload(headers: Headers, body: bytes) -> bytes:
             parts.append(body[line.end(): at])
             at += len(re.compile(rb"\r?\n?").match(body, at)[0])
         body = b"".join(parts) if parts else body
-    if re.search("gzip|deflate", _value(headers, "Content-Encoding").lower()):
-        try:
-            return _inflated(body)
-        except zlib.error:
-            return body
+    for encoding in reversed(re.findall(r"[^\s,]+", _value(headers, "Content-Encoding").lower())):
+        if encoding not in ("gzip", "x-gzip", "deflate", "identity"):
+            return None
+        for wrapping in {"identity": (), "deflate": (47, -zlib.MAX_WBITS)}.get(encoding, (47,)):  # many servers send deflate without its header
+            try:
+                body = _inflated(body, wrapping)
+                break
+            except zlib.error:
+                continue
     return body
 
 
@@ -116,7 +123,8 @@ def derived_records(record: bytes | None) -> list[tuple]:
     response, uri, date = (_value(own, name) for name in ("WARC-Record-ID", "WARC-Target-URI", "WARC-Date"))
     head, body = _split(block)
     status, sent = _headers(head)
-    text = _text(sent, _payload(sent, body))
+    payload = _payload(sent, body)
+    text = None if payload is None else _text(sent, payload)
     fields = [("response-status", status), *((f"response-header-{name}", value) for name, value in sent),
               ("source-block-digest", _value(own, "WARC-Block-Digest") or digest(block)),
               ("source-payload-digest", _value(own, "WARC-Payload-Digest") or digest(body))]
