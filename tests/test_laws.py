@@ -94,6 +94,11 @@ def test_estimates_within_bounds(spark, data_dir):
     for r in stats.approx_distinct_urls(raw).collect():
         assert abs(r.approx_urls - exact[(r.year, r.month)]) <= 0.02 * exact[(r.year, r.month)]
     cleaned = clean_articles(raw)
+    quarter = [F.year("published_ts").alias("year"), F.quarter("published_ts").alias("quarter"), "language"]
+    outlets = {(r.year, r.quarter, r.language): r.n for r in cleaned.groupBy(*quarter).agg(F.count_distinct("source_name").alias("n")).collect()}
+    for r in stats.approx_distinct_sources(cleaned).collect():
+        exact_outlets = outlets[r.year, r.quarter, r.language]
+        assert abs(r.approx_sources - exact_outlets) <= 0.05 * exact_outlets
     lengths = {}
     for r in cleaned.select("language", F.char_length("clean_headline").alias("n")).collect():
         lengths.setdefault(r.language, []).append(r.n)

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tidings", description=__doc__)
+    store = p.add_argument_group("object store", "for zones and landing files given as s3a:// URIs; given before the job")
+    store.add_argument("--endpoint")
+    store.add_argument("--access-key")
+    store.add_argument("--secret-key")
     sub = p.add_subparsers(dest="job", required=True)
 
     j = sub.add_parser("ingest-json", help="landing JSON files into the raw zone by month")
@@ -24,7 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     j.add_argument("--end")
     j.add_argument("--sample", type=int, default=0)
     j.add_argument("--overwrite", action="store_true")
-    j.add_argument("--json-lines", action="store_true", help="one record per line")
+    _landing_options(j)
 
     c = sub.add_parser("ingest-csv", help="one month of CSV landing rows into its raw month")
     c.add_argument("--source", required=True)
@@ -39,6 +43,8 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--cleaned")
         s.add_argument("--curated")
         s.add_argument("--source")
+        if name == "run-month":
+            _landing_options(s)
 
     r = sub.add_parser("reprocess", help="rebuild cleaned months and their quarters from raw")
     for arg in ("--raw", "--cleaned", "--curated", "--start", "--end"):
@@ -47,6 +53,21 @@ def _parser() -> argparse.ArgumentParser:
     b = sub.add_parser("backfill", help="monthly batch over a span, resumable")
     for arg in ("--source", "--raw", "--cleaned", "--curated", "--ledger", "--start", "--end"):
         b.add_argument(arg, required=True)
+    _landing_options(b)
+
+    g = sub.add_parser("checked-backfill", help="all months behind a quality gate; prints what became of each month's rows")
+    for arg in ("--source", "--raw", "--cleaned", "--curated", "--quarantine"):
+        g.add_argument(arg, required=True)
+    _landing_options(g)
+
+    w = sub.add_parser("withdraw", help="remove one outlet's articles from all zones")
+    for arg in ("--outlet", "--raw", "--cleaned", "--curated"):
+        w.add_argument(arg, required=True)
+
+    m = sub.add_parser("merge-articles", help="apply a landing batch to the table of current articles")
+    for arg in ("--source", "--articles"):
+        m.add_argument(arg, required=True)
+    _landing_options(m)
 
     q = sub.add_parser("lookup", help="show one curated quarter")
     q.add_argument("--curated", required=True)
@@ -58,6 +79,11 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _landing_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--json-lines", action="store_true", help="one record per line")
+    parser.add_argument("--schema", help="column names and types of the records, instead of looking at all of them first")
+
+
 def print_rows(df: DataFrame) -> None:
     """Print every row as one line of JSON, fetching a partition at a time."""
     for line in df.select(F.to_json(F.struct("*"))).toLocalIterator():
@@ -69,12 +95,18 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tidings-{args.job}").getOrCreate()
     from tidings.plans import batch
     from tidings.plans.ingest import ingest_csv_month, ingest_json
+    from tidings.plans.checked import checked_backfill
+    from tidings.plans.current import merge_articles
+    from tidings.plans.withdraw import withdraw_outlet
     from tidings.sources import landing, zones
+    from tidings.sources.object_store import apply_object_store, object_store_settings
 
+    if args.endpoint or args.access_key:
+        apply_object_store(spark, object_store_settings(args.endpoint, args.access_key, args.secret_key))
+    records = lambda: (landing.read_json_lines if args.json_lines else landing.read_json_files)(spark, args.source, args.schema)
     summary: dict = {"job": args.job}
     if args.job == "ingest-json":
-        source = landing.read_json_lines(spark, args.source) if args.json_lines else args.source
-        report = ingest_json(spark, source, args.raw, args.start, args.end, args.sample, args.overwrite)
+        report = ingest_json(spark, records(), args.raw, args.start, args.end, args.sample, args.overwrite)
         summary.update(time_column=report.time_column, rows_in=report.rows_in,
                        rejected=report.rejected, months=report.month_counts)
     elif args.job == "ingest-csv":
@@ -84,7 +116,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "aggregate":
         summary["written"] = batch.aggregate_quarter(spark, args.cleaned, args.curated, args.month)
     elif args.job == "run-month":
-        run = batch.run_month(spark, args.source, args.raw, args.cleaned, args.curated, args.month)
+        source = records() if args.json_lines else args.source
+        run = batch.run_month(spark, source, args.raw, args.cleaned, args.curated, args.month, schema=args.schema)
         summary.update(steps=run.steps_done, failed_step=run.failed_step, error=run.error)
         if not run.ok:
             print(json.dumps(summary))
@@ -93,10 +126,16 @@ def main(argv: list[str] | None = None) -> int:
         quarters = batch.reprocess_range(spark, args.raw, args.cleaned, args.curated, args.start, args.end)
         summary["quarters"] = [q.directory for q in quarters]
     elif args.job == "backfill":
-        records = landing.read_json_files(spark, args.source)
-        progress = batch.Backfill(spark, records, args.raw, args.cleaned, args.curated, args.ledger,
+        progress = batch.Backfill(spark, records(), args.raw, args.cleaned, args.curated, args.ledger,
                                   args.start, args.end).run()
         summary.update(completed=[str(m) for m in progress.completed], steps=progress.steps_run)
+    elif args.job == "checked-backfill":
+        print_rows(checked_backfill(spark, records(), args.raw, args.cleaned, args.curated, args.quarantine).orderBy("year", "month"))
+    elif args.job == "withdraw":
+        done = withdraw_outlet(spark, args.outlet, args.raw, args.cleaned, args.curated)
+        summary.update(removed=done.removed, quarters=[q.directory for q in done.quarters])
+    elif args.job == "merge-articles":
+        summary["articles"] = merge_articles(spark, records(), args.articles)
     elif args.job == "lookup":
         print_rows(zones.lookup_quarter(spark, args.curated, args.year, args.quarter))
     elif args.job == "list":

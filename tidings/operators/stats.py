@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tidings.functions.text import code_point_length
 from tidings.operators.prepare import with_quarter
 
-# Relative standard deviation of the HyperLogLog++ sketches. 0.005 keeps a 2% error bound
-# at four standard deviations (a fixed 64 KiB sketch per group, however large the group);
-# 0.01 keeps a 5% bound at five (16 KiB).
+# Sizes of the sketches that count different values, however large a group: 2 to the 16th
+# buckets (64 KiB) keep a 2% error bound at over four standard deviations, 2 to the 14th
+# (16 KiB) a 5% bound at six.
 DISTINCT_LOG2_BUCKETS = 16
-SOURCES_RSD = 0.01
+SOURCES_LOG2_BUCKETS = 14
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
@@ -61,11 +61,11 @@ def quarter_stats(df: DataFrame, dims: Sequence[str] = ("language", "source_name
     return period_stats(with_quarter(df), ("year", "quarter"), dims, score)
 
 
-def approx_distinct_sources(df: DataFrame, rsd: float = SOURCES_RSD) -> DataFrame:
+def approx_distinct_sources(df: DataFrame, log2_buckets: int = SOURCES_LOG2_BUCKETS) -> DataFrame:
     """Per (year, quarter, language): exact rows and an estimate of distinct non-null outlets."""
     return (with_quarter(df).groupBy("year", "quarter", "language").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("source_name", rsd).cast("double").alias("approx_sources"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("source_name", log2_buckets)).cast("double").alias("approx_sources"),
     ))
 
 
