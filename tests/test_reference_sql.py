@@ -25,6 +25,7 @@ CASES = [
     (runs.label_audit, ref.LABEL_AUDIT),
     (runs.repeated_rows, ref.REPEATED_ROWS),
     (runs.current_articles, ref.CURRENT_ARTICLES),
+    (runs.version_history, ref.ARTICLE_VERSIONS),
     (runs.gated_backfill, ref.GATED_MONTHS),
     (runs.outlet_withdrawn, ref.QUARTERS_WITHOUT_OUTLET),
     (runs.quarter_changes, ref.QUARTER_CHANGES),

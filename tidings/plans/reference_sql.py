@@ -141,6 +141,21 @@ QUALIFY row_number() OVER (PARTITION BY url ORDER BY collected_at DESC, landed_a
   content DESC NULLS LAST, language DESC NULLS LAST, source_id DESC NULLS LAST, source_name DESC NULLS LAST,
   author DESC NULLS LAST, country DESC NULLS LAST, category DESC NULLS LAST, file_name DESC NULLS LAST) = 1"""
 
+# Versions of an article: runs of crawls that agree in every field.
+_FIELDS = """published_at, title, en_title, description, en_description, content, language, source_id, source_name, author,
+  country, category"""
+ARTICLE_VERSIONS = f"""WITH {PARSED}, crawls AS (
+  SELECT url, collected_at, {_FIELDS}, CAST(to_json([{_FIELDS}]) AS VARCHAR) AS fields FROM parsed WHERE published_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY url, collected_at ORDER BY landed_at DESC, {
+    ", ".join(f"{c.strip()} DESC NULLS LAST" for c in _FIELDS.split(","))}) = 1),
+changes AS (SELECT *, CASE WHEN row_number() OVER w > 1 AND fields IS NOT DISTINCT FROM lag(fields) OVER w THEN 0 ELSE 1 END AS new
+            FROM crawls WINDOW w AS (PARTITION BY url ORDER BY collected_at)),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY url ORDER BY collected_at) AS version FROM changes),
+runs AS (SELECT url, CAST(version AS INTEGER) AS version, {_FIELDS}, min(collected_at) AS valid_from, count(*) AS crawl_count
+         FROM numbered GROUP BY ALL)
+SELECT url, version, {_FIELDS}, valid_from, lead(valid_from) OVER (PARTITION BY url ORDER BY version) AS valid_to, crawl_count
+FROM runs"""
+
 GATED_MONTHS = f"""WITH {PARSED}, judged AS (
   SELECT CAST(year(published_ts) AS INTEGER) AS year, CAST(month(published_ts) AS INTEGER) AS month,
          CASE WHEN published_ts IS NULL THEN 'rejected' WHEN {CLEAN_HEADLINE} = '' THEN 'empty'

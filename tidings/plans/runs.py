@@ -24,6 +24,7 @@ from tidings.plans.csv_flow import csv_quarter_to_curated
 from tidings.plans.current import merge_articles, read_current
 from tidings.plans.feeds import Feed, curate_feeds
 from tidings.plans.growth import collection_growth, summarise_landings
+from tidings.plans.history import article_versions, merge_crawls, read_crawls
 from tidings.plans.ingest import ingest_csv_month, ingest_json
 from tidings.plans.withdraw import withdraw_outlet
 from tidings.session import new_work_dir, use_utc
@@ -500,13 +501,25 @@ def csv_quarter(spark: SparkSession, folder: str, year=2021, quarter=2) -> DataF
 def current_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the articles into a table of current versions, one landing year after the other."""
     root = f"{new_work_dir(spark, 'current')}/articles"
-    articles = _articles(spark, folder)
-    years = [r["year"] for r in articles.select(F.year("landed_at").alias("year")).distinct().orderBy("year").collect()]
-    for year in years:
-        merge_articles(spark, articles.where(F.year("landed_at") == year), root)
+    for batch in _landing_years(_articles(spark, folder)):
+        merge_articles(spark, batch, root)
     return read_current(spark, root).select(*NEWS_COLUMNS, "published_ts")
 
 
+def _landing_years(articles: DataFrame) -> list[DataFrame]:
+    year = F.year("landed_at")
+    years = articles.select(year.alias("year")).distinct().orderBy("year").collect()
+    return [articles.where(year == r["year"]) for r in years]
+
+
+def version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the articles into a history of crawls, one landing year after the other; all versions of all articles."""
+    root = f"{new_work_dir(spark, 'history')}/crawls"
+    for batch in _landing_years(_articles(spark, folder)):
+        merge_crawls(spark, batch, root)
+    return article_versions(read_crawls(spark, root))
+
+
 def gated_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Run every month through the quality gate; what became of each month's rows."""
     z = Zones(spark, "gated")

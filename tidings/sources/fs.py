@@ -33,6 +33,29 @@ def file_names(spark: SparkSession, uri: str) -> set[str]:
     return {s.getPath().getName() for s in fs.listStatus(path) if s.isFile()}
 
 
+def files_below(spark: SparkSession, uri: str) -> list[str]:
+    """Paths of the data files in a folder and its sub-folders, relative to it; empty when it does not exist."""
+    fs, path = _fs_and_path(spark, uri)
+    if not fs.exists(path):
+        return []
+    root, found, listing = fs.makeQualified(path).toUri().getPath(), [], fs.listFiles(path, True)
+    while listing.hasNext():
+        file = listing.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            found.append(file.toUri().getPath()[len(root) + 1:])
+    return sorted(found)
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to a new place, unless an earlier attempt has already put it there."""
+    fs, path = _fs_and_path(spark, target)
+    if fs.exists(path):
+        return
+    fs.mkdirs(path.getParent())
+    if not fs.rename(_fs_and_path(spark, source)[1], path):
+        raise OSError(f"{source} can't be moved to {target}")
+
+
 def write_text(spark: SparkSession, uri: str, text: str) -> None:
     """Write a small text file (a marker), replacing it if present."""
     fs, path = _fs_and_path(spark, uri)

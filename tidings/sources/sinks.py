@@ -16,13 +16,13 @@ from tidings.sources.zones import month_path, quarter_path
 
 
 class StreamOwnedZone(ValueError):
-    """A zone that a stream writes can't take batch writes: readers trust the stream's log of files."""
+    """A zone that Spark's own file sink writes can't take other writes: readers trust the sink's log of files."""
 
 
 def refuse_stream_zone(spark: SparkSession, root: str) -> None:
-    """Raise :class:`StreamOwnedZone` when a stream writes this zone."""
+    """Raise :class:`StreamOwnedZone` when a streaming file sink writes this zone."""
     if fs.exists(spark, f"{root.rstrip('/')}/_spark_metadata"):
-        raise StreamOwnedZone(f"{root} is written by a stream; rows that a batch job adds there would stay invisible")
+        raise StreamOwnedZone(f"{root} is written by a streaming file sink; rows that another job adds there would stay invisible")
 
 
 def padded_months(df: DataFrame) -> DataFrame:
