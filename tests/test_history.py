@@ -7,6 +7,7 @@ import pytest
 
 from tidings.plans.current import latest_versions
 from tidings.plans.history import article_versions, articles_as_of, merge_crawls, read_crawls
+from tidings.sources import fs
 
 COLUMNS = "url string, published_at string, title string, collected_at string, landed_at string"
 
@@ -55,3 +56,13 @@ def test_collection_as_of_a_past_time(spark):
         want = {r[0]: r for r in _kept(_landings()) if r[3] <= time}
         assert sorted(map(tuple, articles_as_of(crawls, time).collect())) == sorted(want.values())
     assert latest_versions(crawls).exceptAll(articles_as_of(crawls, "2021")).isEmpty()
+
+
+def test_later_crawls_do_not_rewrite_earlier_ones(spark, work):
+    crawls = [[(f"u{i}", "2020-01-02", "A", f"2020-01-{day}", "2020-05-01") for i in range(40)] for day in (10, 11, 12)]
+    merge_crawls(spark, spark.createDataFrame(crawls[0], COLUMNS), work, buckets=2)
+    first = fs.files_below(spark, work)
+    for batch in crawls[1:]:
+        merge_crawls(spark, spark.createDataFrame(batch, COLUMNS), work, buckets=2)
+    assert first and set(first) < set(fs.files_below(spark, work))
+    assert {r.crawl_count for r in article_versions(read_crawls(spark, work)).collect()} == {3}

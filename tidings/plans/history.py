@@ -27,7 +27,7 @@ def merge_crawls(spark: SparkSession, batch: DataFrame, root: str, time_column:
 
 def read_crawls(spark: SparkSession, root: str) -> DataFrame | None:
     """All crawls of all articles; None before the first batch."""
-    return read_current(spark, root)
+    return read_current(spark, root, (KEY, CRAWL))
 
 
 def article_versions(crawls: DataFrame) -> DataFrame:
