@@ -95,3 +95,14 @@ def test_withdrawal_goes_on_after_a_stop(spark, work, monkeypatch):
     withdraw_outlet(spark, "Post", raw, cleaned, curated)
     want = batch.curated_rows(clean_articles(parse_articles(landing)).where("source_name is null or lower(trim(source_name)) != 'post'"))
     assert bag(zones.read_zone(spark, curated)) == bag(want)
+
+
+def test_stored_months_are_rewritten_where_they_are_read(spark, work, monkeypatch):
+    raw, cleaned, curated, _ = _roots(work)
+    landing = spark.createDataFrame(ARTICLES, COLUMNS)
+    runs.ingest_json(spark, landing, raw)
+    # Writers deal rows to months by a hint, at the price of a shuffle.
+    monkeypatch.setattr(type(landing), "hint", lambda *a: pytest.fail("rows were shuffled"))
+    batch.clean_months(spark, raw, cleaned)
+    batch.aggregate_quarters(spark, cleaned, curated)
+    assert withdraw_outlet(spark, "post", raw, cleaned, curated).removed["raw"] == 4

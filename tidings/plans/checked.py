@@ -53,8 +53,8 @@ def checked_backfill(spark: SparkSession, landing, raw_root: str, cleaned_root:
     rows = cleaned(_months_of(zones.read_zone(spark, raw_root), months)).withColumn("failed_columns", failed_columns())
     passing = F.size("failed_columns") == 0
     held = [m for m in stored_periods(spark, quarantine_root, "month") if m in set(months)]
-    replace_periods(rows.where(~passing), quarantine_root, "month", held or months[:1])
-    replace_periods(rows.where(passing).drop("failed_columns"), cleaned_root, "month", months)
+    replace_periods(rows.where(~passing), quarantine_root, "month", held or months[:1], by_month=True)
+    replace_periods(rows.where(passing).drop("failed_columns"), cleaned_root, "month", months, by_month=True)
     aggregate_quarters(spark, cleaned_root, curated_root, sorted({Quarter(m.year, m.quarter) for m in months}))
     for root, column in ((quarantine_root, "quarantined_rows"), (cleaned_root, "published_rows")):
         found = _months_of(zones.read_zone(spark, root), months).groupBy("year", "month").agg(F.count("*").alias(column))

@@ -65,5 +65,5 @@ def _remove(spark: SparkSession, root: str, outlet: str) -> tuple[list[Month], i
     months = sorted(Month(r["year"], r["month"]) for r in found)
     if months:
         kept = zone.where(month_key(F.col("year"), F.col("month")).isin([m.key for m in months]) & ~gone)
-        replace_parts(sinks.padded_months(kept).hint("rebalance", "year", "month"), root, ["year", "month"], [m.directory for m in months])
+        replace_parts(sinks.padded_months(kept), root, ["year", "month"], [m.directory for m in months])
     return months, sum(r["n"] for r in found)
