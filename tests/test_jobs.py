@@ -210,3 +210,14 @@ def test_json_lines_quarantine(spark):
     timed, refused = parse_json_lines(df, time_column="publishedAt")
     assert [r.line_id for r in timed.orderBy("line_id").collect()] == [0, 2]
     assert {r.line_id for r in refused.collect() if r.reason == "unreadable_time"} == {1}
+
+
+def test_stopped_backfill_stages_only_months_it_reaches(spark, work):
+    rows = spark.createDataFrame([(f"u{m}", f"2020-{m:02d}-03", "Rain", "en", "Post") for m in range(1, 9)],
+                                 "url string, published_at string, title string, language string, source_name string")
+    backfill = lambda: batch.Backfill(spark, rows, f"{work}/raw", f"{work}/cleaned", f"{work}/curated", f"{work}/ledger", "2020-01", "2020-08")
+    assert backfill().run(max_steps=4).stopped_at == Month(2020, 2)
+    run, = os.listdir(f"{work}/ledger/landing")
+    assert batch.stored_periods(spark, f"{work}/ledger/landing/{run}", "month") == [Month(2020, 1), Month(2020, 2)]
+    assert backfill().run().stopped_at is None
+    assert zones.read_zone(spark, f"{work}/curated").agg(F.sum("article_count")).first()[0] == 8
