@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,22 @@ def test_stopped_merge_is_finished_by_the_next(spark, work, monkeypatch):
 
 def test_empty_zone(spark, work):
     assert compact_months(spark, f"{work}/none").count() == 0 and batch_counts(spark, work).count() == 0
+
+
+def test_files_are_merged_without_a_shuffle(spark, work, monkeypatch):
+    for start in (0, 40, 80):
+        append_months(_rows(spark, start, start + 40), work)
+    want = _count(read_zone(spark, work))
+    with monkeypatch.context() as patch:
+        for name in ("hint", "repartition"):
+            patch.setattr(type(spark.range(1)), name, lambda *a: pytest.fail("rows were shuffled"))
+        merged = _months(compact_months(spark, work))
+    assert {files for _, _, files in merged.values()} == {1} and _count(read_zone(spark, work)) == want
+
+
+def test_streamed_batches_are_stored_as_compactly_as_others(spark, work):
+    append_once(_rows(spark, 0, 40), work, "a", 0)
+    append_months(_rows(spark, 0, 40), work)
+    codecs = {pq.ParquetFile(f"{work}/{file}").metadata.row_group(0).column(0).compression for file in fs.files_below(spark, work)
+              if file.startswith("year=")}
+    assert codecs == {"ZSTD"}
