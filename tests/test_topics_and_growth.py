@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from tidings.operators.topic_model import TopicModel
 from tidings.operators.topics import learn_topics, topic_coverage
 from tidings.plans import runs
 from tidings.plans.growth import collection_growth, months_landed, summarise_landings
@@ -38,6 +40,25 @@ def test_known_topics_are_recovered(spark):
         assert abs(sum(v[0] for k, v in got.items() if k[:2] == (quarter, language)) - 1) < 1e-9
 
 
+def test_texts_fitted_together_get_their_own_mixture(spark):
+    rng, numbers = random.Random(5), np.random.default_rng(5)
+    words = [f"w{i}" for i in range(50)]
+    model = TopicModel(words, numbers.gamma(0.3, 20, (50, 4)) + 0.05, np.array([0.1, 0.2, 0.1, 0.3]))
+    texts = [rng.choices([*words, "unknown"], k=rng.choice([1, 2, 3, 7, 300])) for _ in range(200)] + [[], ["unknown"], None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, words array<string>").coalesce(1)
+    got = {r.id: r.mixture for r in model.with_mixture(rows).collect()}
+    # A topic expects exp(E[log]) of each word; sums of 1/(x+i) and a series give digamma.
+    digamma = lambda x: np.log(x + 99.5) - sum(1 / (x + i) for i in range(100)) + 1 / (24 * (x + 99.5) ** 2)
+    likely = np.exp(digamma(model.weights) - digamma(model.weights.sum(axis=0)))
+    for i, text in enumerate(texts):
+        known = [words.index(w) for w in text or [] if w != "unknown"]
+        weights, before = np.ones(4), np.zeros(4)
+        while known and np.abs(weights - before).mean() > 1e-6:
+            before, share = weights, np.exp(digamma(weights))
+            weights = model.prior + share * (likely[known] / (likely[known] @ share)[:, None]).sum(axis=0)
+        assert np.allclose(got[i], weights / weights.sum() if known else 0, atol=0.02), (i, got[i], weights)
+
+
 def test_growth_from_summaries(spark, data_dir, work):
     articles = runs.table(spark, f"{data_dir}/sf0.01", "news_items")
     summarise_landings(spark, months_landed(articles, 0, 201906), work)

@@ -1,22 +1,21 @@
 """Topics of headlines, learned without labels, and how much each language writes about them.
 
 A topic is a distribution over words; a headline is a mixture of topics. Both are learned by
-Spark ML's latent Dirichlet allocation in passes over small random parts of the headlines, so
-training is spread over the cluster and holds only the vocabulary's weights.
+latent Dirichlet allocation in passes over small random parts of the headlines, so training is
+spread over the cluster and holds only the vocabulary's weights.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.operators.prepare import with_quarter
+from tidings.operators.topic_model import TopicModel, fit_topics, word_numbers
 from tidings.session import new_work_dir
 
 
@@ -24,7 +23,7 @@ from tidings.session import new_work_dir
 class Topics:
     """A fitted topic model and each topic's heaviest words, the heaviest first."""
 
-    model: PipelineModel
+    model: TopicModel
     words: list[list[str]]
 
 
@@ -41,14 +40,13 @@ def learn_topics(cleaned: DataFrame, topics: int = 10, vocabulary: int = 20_000,
     """
     headlines = _with_words(cleaned.select("clean_headline").distinct()).select("words")
     counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, minDF=3, maxDF=most_common).fit(headlines)
+    known = counter.vocabulary
+    numbered = F.arrow_udf(lambda words: word_numbers(words, pa.array(known)), "array<int>")
     path = new_work_dir(cleaned.sparkSession, "headline-words")  # every pass reads them
-    counter.transform(headlines).select("counts").write.parquet(path)
+    headlines.select(numbered("words").alias("words")).write.parquet(path)
     # Headlines are short, so each is taken to be about few topics. Early passes count most.
-    mixture = LDA(featuresCol="counts", topicDistributionCol="mixture", k=topics, maxIter=passes, optimizer="online", subsamplingRate=0.2,
-                  learningOffset=10, docConcentration=[0.1], topicConcentration=0.05, seed=seed)
-    fitted = mixture.fit(cleaned.sparkSession.read.parquet(path))
-    heaviest = fitted.describeTopics(shown).orderBy("topic").collect()  # a row a topic
-    return Topics(PipelineModel([counter, fitted]), [[counter.vocabulary[i] for i in row["termIndices"]] for row in heaviest])
+    model = fit_topics(cleaned.sparkSession.read.parquet(path), known, topics, passes, part=0.2, prior=0.1, word_prior=0.05, seed=seed)
+    return Topics(model, model.heaviest(shown))
 
 
 def topic_coverage(cleaned: DataFrame, topics: Topics) -> DataFrame:
@@ -57,9 +55,10 @@ def topic_coverage(cleaned: DataFrame, topics: Topics) -> DataFrame:
     Shares of all topics add up to 1. Headlines without a known word belong to no topic and
     are left out of the shares.
     """
-    mixed = topics.model.transform(_with_words(with_quarter(cleaned)))
-    weights = mixed.select("year", "quarter", "language", F.posexplode(vector_to_array("mixture")).alias("topic", "weight"))
-    sums = weights.where("weight > 0").groupBy("year", "quarter", "language", "topic").agg(F.sum("weight").alias("articles"))
+    mixed = topics.model.with_mixture(_with_words(with_quarter(cleaned)))
+    weights = F.array(*[F.sum(F.col("mixture")[i]) for i in range(len(topics.words))]).alias("weights")
+    summed = mixed.groupBy("year", "quarter", "language").agg(weights)
+    sums = summed.select("year", "quarter", "language", F.posexplode("weights").alias("topic", "articles")).where("articles > 0")
     # Each sum also stands in the next quarter, as the one before: null languages meet without a join.
     at = F.col("year") * 4 + F.col("quarter") - 1
     shifted = sums.select(F.explode(F.array(F.lit(0), F.lit(1))).alias("late"), at.alias("own"), "language", "topic", "articles")
